@@ -1,0 +1,72 @@
+"""Warehouse versions on immutable Parquet files.
+
+A version is a folder holding one Parquet dataset per table.  Tables are
+written into the version's folder first; only then is one row appended to the
+commit log ``_commits`` (a Parquet dataset of version numbers).  Readers take
+the largest committed version, so they never see a version whose tables are
+still being written, and a failed or refused publish leaves the previous
+version current.  One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "version long, committed_at timestamp, tables array<string>"
+
+
+class VersionedWarehouse:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def table_path(self, version: int, name: str) -> str:
+        return f"{self.root}/v{version:08d}/{name}"
+
+    def commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> int | None:
+        c = self.commits()
+        if c is None:
+            return None
+        v = c.agg(F.max("version")).first()[0]
+        return None if v is None else int(v)
+
+    def next_version(self) -> int:
+        cur = self.current_version()
+        return 1 if cur is None else cur + 1
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        v = self.current_version() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.spark.read.parquet(self.table_path(v, name))
+
+    def publish(self, tables: dict[str, DataFrame], version: int | None = None) -> int:
+        """Write every table, then commit the version; returns its number."""
+        v = self.next_version() if version is None else version
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self.table_path(v, name))
+        record = self.spark.createDataFrame(
+            [(v, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+        return v
+
+
+def write_version(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish one table as a new version of its own store and read it back."""
+    store = VersionedWarehouse(spark, f"{root}/{name}")
+    v = store.publish({name: df}, version=1)
+    return store.read(name, v)
