@@ -337,3 +337,67 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "analytics", "feed", "load", "quality",
     "summaries", "run_dir", "write_version", "feed_path", "read_feed", "read_table", "read_warehouse",
     "SEED", "AS_OF"}]
+
+
+# -- whole load, changes and publishing -----------------------------------------------
+
+def full_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, seed: str = SEED,
+              out_dir: str | None = None) -> DataFrame:
+    """Validate and load the feed into a new warehouse version; one row per metric.
+
+    ``out_dir`` names the run's folder; rerunning with the same folder resumes
+    a stopped run.  By default a fresh folder under the shared folder is used.
+    """
+    from shelfspark.plans.full_load import full_load as run_full_load
+    root = out_dir or run_dir(spark, "full_load")
+    return run_full_load(spark, _feed(spark, tables_dir), _wh(spark, tables_dir), f"{root}/run",
+                         f"{root}/warehouse", as_of, seed)
+
+
+UPDATE_EXAMPLE = ("wh_order_product", "order_product_id", "1", "quantity", "5")
+
+
+def update_by_key(spark: SparkSession, tables_dir: str, table_name: str | None = UPDATE_EXAMPLE[0],
+                  key_column: str | None = UPDATE_EXAMPLE[1], key_value: str | None = UPDATE_EXAMPLE[2],
+                  column_to_update: str | None = UPDATE_EXAMPLE[3],
+                  new_value: str | None = UPDATE_EXAMPLE[4]) -> DataFrame:
+    """Set one column of a table by key; writes the changed table as a new version."""
+    from shelfspark.plans.maintenance import update_by_key as run_update
+    result = run_update(_wh(spark, tables_dir), table_name, key_column, key_value, column_to_update,
+                        new_value)
+    if result.table is not None and result.rows_changed:
+        name = [n for n in (table_name, f"wh_{table_name}") if n in _wh_names()][0]
+        _versioned(spark, "update_by_key", name, result.table)
+    return result.as_frame(spark)
+
+
+def _wh_names():
+    from shelfspark import model
+    return set(model.TABLES)
+
+
+DELETE_EXAMPLE = ("wh_order", "ship_date < order_date")
+
+
+def restricted_delete(spark: SparkSession, tables_dir: str, table_name: str = DELETE_EXAMPLE[0],
+                      predicate: str = DELETE_EXAMPLE[1]) -> DataFrame:
+    """Delete the chosen rows only when none is referenced; writes the table when deleting."""
+    from shelfspark.plans.maintenance import restricted_delete as run_delete
+    result = run_delete(_wh(spark, tables_dir), table_name, predicate)
+    if result.deleted_rows:
+        _versioned(spark, "restricted_delete", table_name, result.table)
+    return spark.createDataFrame([(result.chosen_rows, result.blocking_rows, result.deleted_rows)],
+                                 "chosen_rows bigint, blocking_rows bigint, deleted_rows bigint")
+
+
+def validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all tables as one new version only if every declared rule holds."""
+    from shelfspark.plans.maintenance import validated_publish as run_publish
+    published, violations, _ = run_publish(_wh(spark, tables_dir), run_dir(spark, "validated_publish"))
+    return spark.createDataFrame([(published, violations)], "published boolean, violations bigint")
+
+
+def clustered_write(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Store the fact and large dimensions bucketed by their join keys."""
+    from shelfspark.plans.maintenance import clustered_write as run_clustered
+    return run_clustered(_wh(spark, tables_dir), run_dir(spark, "clustered_write"), buckets)

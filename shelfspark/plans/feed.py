@@ -104,7 +104,8 @@ class FeedImport:
     invalid_records: int
 
 
-def import_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> FeedImport:
+def import_feed(spark: SparkSession, feed: DataFrame, out_dir: str,
+                mode: str = "errorifexists") -> FeedImport:
     """Split the feed in one pass into a staging table and a quarantine with reasons.
 
     Both are written under ``out_dir`` as one dataset partitioned by validity,
@@ -116,8 +117,8 @@ def import_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> FeedImpor
     observed = flagged.observe(counts,
                                F.count_if(F.col("is_valid")).alias("valid"),
                                F.count_if(~F.col("is_valid")).alias("invalid"))
-    observed.write.mode("errorifexists").partitionBy("is_valid").parquet(out_dir)
-    written = spark.read.schema(_IMPORT_SCHEMA).parquet(out_dir)
+    observed.write.mode(mode).partitionBy("is_valid").parquet(out_dir)
+    written = read_import(spark, out_dir)
     staging = to_staging(written.filter(F.col("is_valid")))
     quarantine = written.filter(~F.col("is_valid")).drop("is_valid")
     metrics = counts.get
@@ -125,13 +126,18 @@ def import_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> FeedImpor
                       int(metrics.get("invalid") or 0))
 
 
-_IMPORT_SCHEMA = T.StructType(
+IMPORT_SCHEMA = T.StructType(
     model.FEED_SCHEMA.fields
     + [T.StructField("reasons", T.ArrayType(T.StringType()), True),
        T.StructField("is_valid", T.BooleanType(), True)]
 )
 
 
+def read_import(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written import: every feed row with its reasons and validity flag."""
+    return spark.read.schema(IMPORT_SCHEMA).parquet(out_dir)
+
+
 def feed_quality_profile(feed: DataFrame) -> DataFrame:
     """Rows, NULLs, blanks and out-of-range values per business column, in one scan."""
     aggs = []

@@ -1,11 +1,14 @@
 """Warehouse versions on immutable Parquet files.
 
-A version is a folder holding one Parquet dataset per table.  Tables are
-written into the version's folder first; only then is one row appended to the
-commit log ``_commits`` (a Parquet dataset of version numbers).  Readers take
-the largest committed version, so they never see a version whose tables are
-still being written, and a failed or refused publish leaves the previous
-version current.  One writer at a time is assumed.
+A version maps every table name to a written Parquet dataset.  Tables are
+written first; only then is the version committed by appending its rows
+(version, table, path) to the commit log ``_commits``, itself a Parquet
+dataset.  Readers take the largest committed version, so they never see a
+version whose tables are still being written, and a failed or refused publish
+leaves the previous version current.  One writer at a time is assumed.
+
+A finished write is recognised by the ``_SUCCESS`` marker Spark writes when
+the job commits, so no separate bookkeeping job is needed.
 """
 
 from __future__ import annotations
@@ -16,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version long, committed_at timestamp, tables array<string>"
+COMMIT_SCHEMA = "version long, table_name string, path string, committed_at timestamp"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True once a dataset at ``path`` was completely written (its job committed)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 class VersionedWarehouse:
@@ -32,10 +44,9 @@ class VersionedWarehouse:
         return f"{self.root}/v{version:08d}/{name}"
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        if not is_written(self.spark, self.commits_path):
             return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
     def current_version(self) -> int | None:
         c = self.commits()
@@ -48,25 +59,39 @@ class VersionedWarehouse:
         cur = self.current_version()
         return 1 if cur is None else cur + 1
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+    def paths(self, version: int | None = None) -> dict[str, str]:
         v = self.current_version() if version is None else version
-        if v is None:
+        c = self.commits()
+        if v is None or c is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.table_path(v, name))
+        return {r["table_name"]: r["path"]
+                for r in c.filter(F.col("version") == v).select("table_name", "path").collect()}
 
-    def publish(self, tables: dict[str, DataFrame], version: int | None = None) -> int:
-        """Write every table, then commit the version; returns its number."""
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.paths(version)[name])
+
+    def commit(self, paths: dict[str, str], version: int | None = None) -> int:
+        """Commit already written datasets as one version; returns its number."""
         v = self.next_version() if version is None else version
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(v, name))
-        record = self.spark.createDataFrame(
-            [(v, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame([(v, n, p, now) for n, p in sorted(paths.items())],
+                                            COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return v
 
+    def publish(self, tables: dict[str, DataFrame], version: int | None = None) -> int:
+        """Write every table into the version's folder, then commit the version."""
+        v = self.next_version() if version is None else version
+        paths = {}
+        for name, df in tables.items():
+            paths[name] = self.table_path(v, name)
+            df.write.mode("overwrite").parquet(paths[name])
+        return self.commit(paths, v)
+
 
 def write_version(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Publish one table as a new version of its own store and read it back."""
-    store = VersionedWarehouse(spark, f"{root}/{name}")
-    v = store.publish({name: df}, version=1)
-    return store.read(name, v)
+    """Write one table as the first version of a fresh store and read it back."""
+    path = f"{root}/{name}/v{1:08d}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    VersionedWarehouse(spark, f"{root}/{name}").commit({name: path}, 1)
+    return spark.read.parquet(path)
