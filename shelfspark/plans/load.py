@@ -333,3 +333,13 @@ def backfill_actuals(staging: DataFrame, products: DataFrame, orders: DataFrame,
         F.when(F.col("new_sales").isNotNull(), F.col("new_profit")).otherwise(F.col("profit")).alias("profit"),
     )
     return rest.unionByName(updated)
+
+
+def fill_order_defaults(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Order rows in the table's layout; an omitted order date takes ``as_of``.
+
+    Only an absent column is filled: a supplied order date, even NULL, is kept.
+    """
+    if "order_date" not in rows.columns:
+        rows = rows.withColumn("order_date", F.lit(as_of))
+    return rows.select(*[F.col(c.name).cast(c.dtype) for c in model.ORDER.columns])
