@@ -401,3 +401,33 @@ def clustered_write(spark: SparkSession, tables_dir: str, buckets: int = 16) ->
     """Store the fact and large dimensions bucketed by their join keys."""
     from shelfspark.plans.maintenance import clustered_write as run_clustered
     return run_clustered(_wh(spark, tables_dir), run_dir(spark, "clustered_write"), buckets)
+
+
+# -- older load variants ----------------------------------------------------------------
+
+def load_placeholder_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older naming rules for states, cities, customers and products; rows added per table."""
+    from shelfspark.plans import legacy_load
+    wh = _wh(spark, tables_dir)
+    wh["wh_country"] = load.empty_country(spark)
+    after = legacy_load.load_placeholder_dimensions(_staging(spark, tables_dir), wh)
+    root = run_dir(spark, "load_placeholder_dimensions")
+    written = {n: write_version(spark, root, n, df) for n, df in after.items()}
+    return legacy_load.added_rows(wh, written)
+
+
+def load_order_per_record(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                          seed: str = SEED) -> DataFrame:
+    """One order per staged row with one line carrying its real measures."""
+    from shelfspark.plans import legacy_load
+    wh = _wh(spark, tables_dir)
+    out = legacy_load.load_order_per_record(_staging(spark, tables_dir), wh["wh_customer"],
+                                            wh["wh_ship_mode"], wh["wh_order"], wh["wh_order_product"],
+                                            as_of, seed)
+    root = run_dir(spark, "load_order_per_record")
+    orders = write_version(spark, root, "wh_order", wh["wh_order"].unionByName(out["new_orders"]))
+    lines = write_version(spark, root, "wh_order_product",
+                          wh["wh_order_product"].unionByName(out["new_lines"]))
+    new_lines = lines.join(wh["wh_order_product"].select("order_product_id"), "order_product_id", "left_anti")
+    new_orders = orders.join(wh["wh_order"].select("order_id"), "order_id", "left_anti")
+    return new_orders.join(new_lines.drop("order_product_id"), "order_id")
