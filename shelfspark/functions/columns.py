@@ -63,9 +63,23 @@ def exact_percent(numer: str | Column, denom: str | Column, scale: int = 4,
                   .cast(T.DecimalType(precision, 2)))
 
 
+def line_margin(profit: str | Column = "profit", sales: str | Column = "sales",
+                precision: int = 20) -> Column:
+    """profit / sales x 100 for one line of decimal(10,4) values, half away from zero to 2 places.
+
+    The decimal quotient keeps 15 places, while a value that is not a tie lies
+    at least 5e-13 from one (sales have at most 10 digits), so the single
+    decimal division rounds exactly; each input is referenced once, which keeps
+    the expression small when Spark inlines the inputs' own expressions.
+    NULL on zero sales or a NULL input.
+    """
+    s = col(sales)
+    return F.round(col(profit) / F.when(s != 0, s) * F.lit(100), 2).cast(T.DecimalType(precision, 2))
+
+
 def margin_percent(profit: str | Column = "profit", sales: str | Column = "sales") -> Column:
     """Line margin: profit / sales x 100 to 2 places; NULL on zero sales or NULL profit."""
-    return exact_percent(profit, sales)
+    return line_margin(profit, sales)
 
 
 def profit_status(profit: str | Column = "profit") -> Column:

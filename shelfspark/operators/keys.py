@@ -29,8 +29,9 @@ def number_rows(df: DataFrame, key_cols: list[str], start: Column | int, out: st
     """Add ``out`` = start + 1.. to rows that are distinct on ``key_cols``."""
     b = key_bucket(key_cols, buckets)
     within = Window.partitionBy("_bucket").orderBy(*key_cols)
-    numbered = df.withColumn("_bucket", b).withColumn("_rn", F.row_number().over(within))
-    sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.withColumn("_bucket", b)
+    numbered = keyed.withColumn("_rn", F.row_number().over(within))
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     start_col = start if isinstance(start, Column) else F.lit(start)

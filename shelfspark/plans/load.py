@@ -298,7 +298,7 @@ def generate_order_lines(orders: DataFrame, products: DataFrame, lines: DataFram
         (sales_cents.cast(cents) / 100).cast(money).alias("sales"),
         (profit_cents.cast(cents) / 100).cast(money).alias("profit"),
     )
-    overflow = margin_overflows(new)
+    overflow = margin_overflows()
     set_aside = new.filter(overflow)
     new = identity_keys(lines, new.filter(~overflow), "order_product_id", ["order_id", "product_id"],
                         buckets)

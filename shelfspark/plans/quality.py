@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import model
-from shelfspark.functions.columns import as_text, exact_percent, is_blank
+from shelfspark.functions.columns import as_text, is_blank, line_margin
 
 Warehouse = dict[str, DataFrame]
 
@@ -143,16 +143,16 @@ def generated_margin(lines: DataFrame) -> DataFrame:
     profit / sales x 100 to 2 places when sales > 0 (NULL for a NULL profit),
     otherwise 0; a magnitude of 1000 or more does not fit and is flagged.
     """
-    m = F.when(F.col("sales") > 0, exact_percent("profit", "sales", precision=38)).otherwise(F.lit(0))
+    m = F.when(F.col("sales") > 0, line_margin("profit", "sales", precision=38)).otherwise(F.lit(0))
     overflow = F.coalesce(F.abs(m) >= 1000, F.lit(False))
     return lines.select("order_product_id",
                         F.when(~overflow, m).cast(model.MARGIN).alias("profit_margin"),
                         overflow.alias("overflow"))
 
 
-def margin_overflows(lines: DataFrame) -> Column:
+def margin_overflows() -> Column:
     """True where a line's stored margin would not fit decimal(5,2)."""
-    m = F.when(F.col("sales") > 0, exact_percent("profit", "sales", precision=38))
+    m = F.when(F.col("sales") > 0, line_margin("profit", "sales", precision=38))
     return F.coalesce(F.abs(m) >= 1000, F.lit(False))
 
 
