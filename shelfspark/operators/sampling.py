@@ -27,3 +27,10 @@ def draw_values(df: DataFrame, column: str, seed: str, salt: str, k: int) -> Col
     u = seeded_uniform(seed, F.lit(salt), column)
     top = distinct.orderBy(u, F.col(column)).limit(k)
     return top.select(F.array_sort(F.collect_list(column))).scalar()
+
+
+def bernoulli_sample_sql(seed: str, p: float = 0.2) -> str:
+    """Reference SQL (DuckDB) of ``bernoulli_sample`` over the order lines."""
+    return (f"SELECT * FROM wh_order_product WHERE "
+            f"('0x' || substr(md5('{seed}|' || CAST(order_product_id AS VARCHAR)), 1, 8))::BIGINT "
+            f"/ 4294967296.0 < {p}")

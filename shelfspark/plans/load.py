@@ -343,3 +343,15 @@ def fill_order_defaults(rows: DataFrame, as_of: dt.date) -> DataFrame:
     if "order_date" not in rows.columns:
         rows = rows.withColumn("order_date", F.lit(as_of))
     return rows.select(*[F.col(c.name).cast(c.dtype) for c in model.ORDER.columns])
+
+
+def order_candidates_sql(as_of: dt.date, first_customers: int = 5) -> str:
+    """Reference SQL (DuckDB) of ``order_candidates``."""
+    d = as_of.isoformat()
+    return f"""
+WITH days AS (SELECT CAST(g AS DATE) AS order_date
+              FROM generate_series(DATE '{d}' - INTERVAL 1 YEAR, DATE '{d}', INTERVAL 1 DAY) t(g)),
+c AS (SELECT DISTINCT customer_id FROM wh_customer WHERE customer_id IS NOT NULL
+      ORDER BY customer_id LIMIT {first_customers})
+SELECT d.order_date, c.customer_id FROM days d, c WHERE dayofweek(d.order_date) BETWEEN 1 AND 5
+"""
