@@ -48,7 +48,7 @@ class SubwordModel:
         return float(self.bucket_scores[subwords(word)].mean())
 
 
-def train(texts: list[tuple[str, int]], dimensions: int = 8, epochs: int = 10, rate: float = 0.03,
+def train(texts: list[tuple[str, int]], dimensions: int = 8, steps: int = 1_250, rate: float = 0.03,
           batch: int = 64, seed: int = 7) -> SubwordModel:
     """Fit vectors and softmax with Adam on log loss.
 
@@ -81,7 +81,7 @@ def train(texts: list[tuple[str, int]], dimensions: int = 8, epochs: int = 10, r
         used, where = np.unique(np.concatenate([rows[i][0] for i in chosen]), return_inverse=True)
         batches.append((chosen, used, where.astype(np.int32), np.concatenate([rows[i][1] for i in chosen]),
                         np.repeat(np.arange(len(chosen), dtype=np.int32), [len(rows[i][0]) for i in chosen])))
-    step = 0
+    step, epochs = 0, -(-steps // len(batches))  # a small sample is gone through more often
     for epoch in range(epochs):
         for at in random.permutation(len(batches)):
             chosen, used, where, weight, owner = batches[at]
