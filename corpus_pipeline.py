@@ -21,7 +21,8 @@ TOXIC_FROM = 0.3
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality_classifier.train(labelled_texts(docs, table(spark, tables_dir, "labels"), "quality"))
+    model = quality_classifier.train(labelled_texts(docs, table(spark, tables_dir, "labels"), "quality",
+                                                    most_rows=quality_classifier.TRAINING_ROWS))
     return quality_classifier.score_texts(docs, model).where(F.col("score") >= QUALITY_FROM).select(docs.columns)
 
 

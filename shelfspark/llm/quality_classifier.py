@@ -23,6 +23,8 @@ from shelfspark.llm.training_sample import in_fold, labelled_texts, sigmoid
 
 SIGNS = re.compile(r"[^\w\s]+").findall
 REPEAT = "<again>"
+# Labelled texts that a model is fitted on at most.
+TRAINING_ROWS = 4_000
 
 
 def ngrams(text: str) -> set:
@@ -60,18 +62,25 @@ def train(texts: list[tuple[str, int]], least: int = 3, smoothing: float = 1.0,
     """Fit on labelled texts; n-grams in fewer than ``least`` of them are left out."""
     if len({label for _, label in texts}) < 2:
         return QualityModel({}, 4.0 if not texts or texts[0][1] else -4.0)
-    grams = [ngrams(text) for text, _ in texts]
     labels = np.array([label for _, label in texts])
     in_good, in_poor = Counter(), Counter()
-    for found, label in zip(grams, labels):
-        (in_good if label else in_poor).update(found)
+    # First single n-grams, then pairs of frequent words only, as no other pair can be
+    # frequent.  N-grams are made anew in each pass, which keeps the driver's memory small.
+    for pairs in (False, True):
+        often = {g for g in in_good | in_poor if in_good[g] + in_poor[g] >= least}
+        for counts in (in_good, in_poor):
+            for gram in counts.keys() - often:
+                del counts[gram]
+        for text, label in texts:
+            (in_good if label else in_poor).update(
+                g for g in ngrams(text) if isinstance(g, tuple) == pairs
+                and (not pairs or g[0] == REPEAT or (g[0] in often and g[1] in often)))
     names = sorted((g for g in in_good | in_poor if in_good[g] + in_poor[g] >= least), key=repr)
     place = {g: i for i, g in enumerate(names)}
     good = np.array([in_good[g] for g in names]) + smoothing
     poor = np.array([in_poor[g] for g in names]) + smoothing
     ratio = np.log(good / good.sum()) - np.log(poor / poor.sum())
-    rows = [np.fromiter((place[g] for g in found if g in place), np.int64) for found in grams]
-    rows = [np.sort(r) for r in rows]
+    rows = [np.array(sorted(place[g] for g in ngrams(text) & place.keys()), np.int32) for text, _ in texts]
 
     signs = np.where(labels == 1, 1.0, -1.0)
     # A rare class weighs as much as a frequent one.
@@ -125,7 +134,8 @@ def score_texts(df: DataFrame, model: QualityModel, text: str = "text") -> DataF
 def held_out_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
                     threshold: float = 0.3) -> DataFrame:
     """Every document's quality by a model that never saw the labels of the held-out part."""
-    model = train(labelled_texts(docs, labels, "quality", ~in_fold(F.col("doc_id"), folds, held_out)))
+    model = train(labelled_texts(docs, labels, "quality", ~in_fold(F.col("doc_id"), folds, held_out),
+                                 TRAINING_ROWS))
     return (score_texts(docs.select("doc_id", "text"), model)
             .select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

@@ -57,30 +57,32 @@ def train(texts: list[tuple[str, int]], dimensions: int = 8, steps: int = 1_250,
     """
     if len({label for _, label in texts}) < 2:
         return SubwordModel(np.zeros(BUCKETS, np.float32), 4.0 if texts and texts[0][1] else -4.0)
-    known = BoundedCache(subwords)
-    rows = []
-    for text, _ in texts:
-        words = distinct_neighbours(text)
-        parts = [known[w] for w in words]
-        flat = np.fromiter((b for p in parts for b in p), np.int64)
-        weight = np.repeat(np.array([1 / len(p) / (len(words) + NEUTRAL_WORDS) for p in parts]), np.array([len(p) for p in parts], np.int64))
-        ids, where = np.unique(flat, return_inverse=True)
-        rows.append((ids.astype(np.int32), np.bincount(where, weight, len(ids)).astype(np.float32)))
-    labels = np.array([label for _, label in texts], np.float32)
+    known = BoundedCache(lambda word: np.array(subwords(word), np.int32), 100_000)
+
+    def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of a text and the weight of each in its mean."""
+        parts = [known[w] for w in distinct_neighbours(text)]
+        if not parts:
+            return np.zeros(0, np.int32), np.zeros(0, np.float32)
+        sizes = np.array([len(p) for p in parts])
+        ids, where = np.unique(np.concatenate(parts), return_inverse=True)
+        weight = np.bincount(where, np.repeat(1 / sizes / (len(parts) + NEUTRAL_WORDS), sizes))
+        return ids, weight.astype(np.float32)
 
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     softmax = random.normal(0, 1, (dimensions, 2)).astype(np.float32)
-    share = labels.mean()
-    bias = np.array([0, np.log(share / (1 - share))], np.float32)
+    labels = np.array([label for _, label in texts], np.float32)
+    bias = np.array([0, np.log(labels.mean() / (1 - labels.mean()))], np.float32)
     state = [[p, np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
-    order = random.permutation(len(rows))
+    order = random.permutation(len(texts))
     batches = []
     for at in range(0, len(order), batch):
         chosen = order[at:at + batch]
-        used, where = np.unique(np.concatenate([rows[i][0] for i in chosen]), return_inverse=True)
-        batches.append((chosen, used, where.astype(np.int32), np.concatenate([rows[i][1] for i in chosen]),
-                        np.repeat(np.arange(len(chosen), dtype=np.int32), [len(rows[i][0]) for i in chosen])))
+        rows = [features(texts[i][0]) for i in chosen]
+        used, where = np.unique(np.concatenate([ids for ids, _ in rows]), return_inverse=True)
+        batches.append((chosen, used, where.astype(np.int32), np.concatenate([weight for _, weight in rows]),
+                        np.repeat(np.arange(len(chosen), dtype=np.int16), [len(ids) for ids, _ in rows])))
     step, epochs = 0, -(-steps // len(batches))  # a small sample is gone through more often
     for epoch in range(epochs):
         for at in random.permutation(len(batches)):
