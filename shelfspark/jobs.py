@@ -135,8 +135,13 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the valid rows and quarantine the rest; returns the written staging set."""
-    result = feed.import_feed(spark, _feed(spark, tables_dir), run_dir(spark, "feed_import"))
+    """Stage the valid rows and quarantine the rest; returns the written staging set.
+
+    The numbers of valid and invalid rows are written beside it, as ``counts``.
+    """
+    folder = run_dir(spark, "feed_import")
+    result = feed.import_feed(spark, _feed(spark, tables_dir), f"{folder}/rows")
+    feed.write_counts(spark, result, f"{folder}/counts")
     return result.staging
 
 

@@ -61,20 +61,3 @@ def formatted_keys(target: DataFrame, new_rows: DataFrame, id_col: str, prefix:
     """Give new rows text keys such as ``CUST-000001``, above the largest existing number."""
     n = number_rows(new_rows, key_cols, max_key_number(target, id_col, prefix), "_num", buckets)
     return n.withColumn(id_col, formatted_key(prefix, "_num")).drop("_num")
-
-
-def number_rows_sql(source: str, key_cols: list[str], start_sql: str, out: str,
-                    buckets: int = DEFAULT_BUCKETS) -> str:
-    """Reference SQL (DuckDB) of ``number_rows`` over the relation ``source``."""
-    text = "concat_ws('|', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in key_cols) + ")"
-    bucket = f"(('0x' || substr(md5({text}), 1, 8))::BIGINT % {buckets})"
-    order = ", ".join(key_cols)
-    return f"""(
-SELECT * EXCLUDE (_bucket, _rn, _off),
-       CAST(({start_sql}) + _off + _rn AS BIGINT) AS {out}
-FROM (
-  SELECT *, coalesce(sum(1) OVER (ORDER BY _bucket, _rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                     - (_rn - 1), 0) AS _off
-  FROM (SELECT *, {bucket} AS _bucket,
-               row_number() OVER (PARTITION BY {bucket} ORDER BY {order}) AS _rn
-        FROM {source}) numbered) offs)"""

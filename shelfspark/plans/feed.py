@@ -126,6 +126,12 @@ def import_feed(spark: SparkSession, feed: DataFrame, out_dir: str,
                       int(metrics.get("invalid") or 0))
 
 
+def write_counts(spark: SparkSession, result: FeedImport, path: str) -> None:
+    """Store how many rows of an import were valid and how many were not."""
+    spark.range(1).select(F.lit(result.valid_records).cast("long").alias("valid_records"),
+                          F.lit(result.invalid_records).cast("long").alias("invalid_records")).write.parquet(path)
+
+
 IMPORT_SCHEMA = T.StructType(
     model.FEED_SCHEMA.fields
     + [T.StructField("reasons", T.ArrayType(T.StringType()), True),

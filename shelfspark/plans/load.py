@@ -216,7 +216,7 @@ def load_product(staging: DataFrame, categories: DataFrame, sub_categories: Data
     bad = ~F.col("product_id").rlike(model.PRODUCT_CODE_PATTERN) | _too_long("product_name", 255)
     set_aside = resolved.filter(bad).select("feed_file", "line_no", "product_id", "product_name")
     good = resolved.filter(~bad)
-    absent = good.join(products.select("product_id").distinct(), "product_id", "left_anti")
+    absent = good.join(products.select("product_id"), "product_id", "left_anti")
     new = first_per_key(absent, ["product_id"], ["feed_file", "line_no"],
                         ["product_name", "sub_category_id"])
     return StepResult(new.select("product_id", "product_name", "sub_category_id"),
@@ -310,6 +310,7 @@ def backfill_actuals(staging: DataFrame, products: DataFrame, orders: DataFrame,
                      lines: DataFrame) -> DataFrame:
     """Staged measures copied onto the lines of the first order by id; nothing else changes.
 
+    Staged measures whose profit margin would not fit its column are left out.
     Only the first order's lines are joined with the staged tuples; every other
     line passes through untouched, so the fact is never shuffled for the update.
     """
@@ -319,8 +320,9 @@ def backfill_actuals(staging: DataFrame, products: DataFrame, orders: DataFrame,
     rest = lines.filter(~F.coalesce(is_first, F.lit(False)))
     tuples = (staging.filter(F.col("quantity").isNotNull() & F.col("sales").isNotNull()
                              & F.col("profit").isNotNull())
-                     .join(products.select("product_id").distinct(), "product_id", "left_semi")
-                     .join(target.select("product_id").distinct(), "product_id", "left_semi")
+                     .filter(~margin_overflows())
+                     .join(target.select("product_id"), "product_id", "left_semi")
+                     .join(products.select("product_id"), "product_id", "left_semi")
                      .select("product_id", "quantity", "sales", "profit"))
     source = (tuples.groupBy("product_id")
                     .agg(F.min(F.struct("quantity", "sales", "profit")).alias("m"))

@@ -87,7 +87,7 @@ def check_foreign_key(wh: Warehouse) -> DataFrame:
         if child_name not in wh or fk.parent not in wh:
             continue
         child = model.TABLES[child_name]
-        parent_keys = wh[fk.parent].select(F.col(fk.parent_column).alias("_k")).distinct()
+        parent_keys = wh[fk.parent].select(F.col(fk.parent_column).alias("_k"))
         rows = wh[child_name].filter(F.col(fk.column).isNotNull())
         missing = rows.join(parent_keys, rows[fk.column] == parent_keys["_k"], "left_anti")
         out.append(missing.select(F.lit(child_name).alias("child_table"), _row_key(child),

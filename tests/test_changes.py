@@ -31,13 +31,21 @@ def test_update_outcomes(spark, wh):
     ok = up(wh, "wh_region", "region_id", "1", "region_name", "Arctic")
     assert status(ok) == ("Success: Updated column region_name for row with region_id = 1", 1)
     assert ok.table.filter(F.col("region_name") == "Arctic").count() == 1
-    many = up(wh, "wh_order", "ship_mode_id", "1", "ship_date", None)
+    # Changed rows must keep every rule of their table, also those of other columns.
+    assert up(wh, "wh_order", "ship_mode_id", "1", "ship_date", None).status_message.startswith("Error: ")
+    sound = (wh["wh_order"].filter("ship_mode_id = 1 AND order_date IS NOT NULL")
+             .join(wh["wh_customer"], "customer_id", "left_semi").select(wh["wh_order"].columns))
+    many = up({**wh, "wh_order": sound}, "wh_order", "ship_mode_id", "1", "ship_date", None)
     assert many.rows_changed > 1 and many.status_message.startswith(f"Warning: Multiple rows ({many.rows_changed})")
     # Outcome 8: a broken rule or a bad value leaves the table untouched.
     code = wh["wh_product"].filter(F.col("product_id").rlike("^[A-Z]{3}-[A-Z]{2}-[0-9]{8}$")) \
         .select("product_id").first()[0]
+    unsold = str(wh["wh_order_product"].filter("quantity <= 0").select("order_product_id").first()[0])
     for args in [("wh_order_product", "order_product_id", "1", "quantity", "0"),
                  ("wh_order_product", "order_product_id", "1", "quantity", "abc"),
+                 ("wh_order_product", "order_product_id", "1", "quantity", "1_0"),
+                 ("wh_order_product", "order_product_id", "1", "sales", "1e3"),
+                 ("wh_order_product", "order_product_id", unsold, "profit", "1"),
                  ("wh_region", "region_id", "1", "region_name", "   "),
                  ("wh_region", "region_id", "1", "region_name", "Midwest"),
                  ("wh_ship_mode", "ship_mode_id", "5", "ship_mode_name", "Rocket"),

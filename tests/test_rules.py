@@ -17,8 +17,7 @@ def feed_rows(spark, rows):
     return spark.createDataFrame(full, model.FEED_SCHEMA)
 
 
-GOOD = ("South", "FUR-BO-10001798", "Furniture", "Bookcases", "Oak bookcase, tall", D("261.96"), 2,
-        D("41.9136"))
+GOOD = ("North Coast", "GAR-TL-20300417", "Garden", "Tools", "Pruning shears, red", D("18.50"), 3, D("4.25"))
 
 
 def test_validation_edge_cases(spark):
@@ -66,8 +65,8 @@ def test_generated_margin_zero_sales_and_overflow(spark):
 
 def test_pattern_and_date_order(spark):
     products = spark.createDataFrame(
-        [("FUR-BO-10001798", "a", 1), ("fur-bo-10001798", "b", 1), ("FUR-BO-1000", "c", 1),
-         ("FUR-BO-10001798\n", "d", 1), (" FUR-BO-10001798", "e", 1)], model.PRODUCT.schema)
+        [("GAR-TL-20300417", "a", 1), ("gar-tl-20300417", "b", 1), ("GAR-TL-2030", "c", 1),
+         ("GAR-TL-20300417\n", "d", 1), (" GAR-TL-20300417", "e", 1)], model.PRODUCT.schema)
     bad = {r["product_name"] for r in quality.check_pattern(products).collect()}
     assert bad == {"b", "c", "d", "e"}
     d = dt.date(2024, 1, 10)
