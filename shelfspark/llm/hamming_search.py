@@ -73,7 +73,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         once = F.lit(True)
         for i in range(SEGMENTS):
             once = once & F.when(F.col("segment") > i, apart[i] > radius).otherwise(apart[i] >= radius)
-        met = (probes.join(index, ["segment", "value"]).where(once)
+        # Spark takes the probes for as few as the queries they come from and would broadcast them.
+        met = (probes.join(index.hint("merge"), ["segment", "value"]).where(once)
                .select("query", F.bit_count(other).alias("distance"), "id"))
         nearest_yet = _first_of_key(met if found is None else found.unionByName(met), "query", ["distance", "id"], k)
         found = written(nearest_yet, "hamming-found")
