@@ -5,7 +5,8 @@ under each of its segments.  A search looks up its own segments, then all values
 bit away, two bits away and so on.  After radius r every code at a distance of up to
 4 (r + 1) - 1 has been met, because such a code must agree with the query up to r
 bits in some segment.  A query ends once its k-th neighbour lies within that bound,
-so the result is exact.
+so the result is exact.  Until then its k-th neighbour so far goes along into the next
+lookup, which leaves out every code that lies farther away.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.scratch import written
 
 SEGMENTS, SEGMENT_BITS = 4, 16
+CODE_BITS = SEGMENTS * SEGMENT_BITS
 
 
 def sign_code(vector: Column) -> Column:
@@ -48,7 +50,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Neighbours are ordered by distance, then id.  A query that is itself among the
     codes is its own first neighbour.  Rows without a code are neither found nor
-    searched for; with fewer than k codes all are returned.
+    searched for; with fewer than k codes all are returned, with none nothing is.
     """
     # Of rows with the same code only the k smallest ids can be among anyone's k nearest.
     members = written(_first_of_key(codes.select("id", "code").where("code IS NOT NULL").distinct(), "code", ["id"], k),
@@ -56,17 +58,19 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     index = written(_by_segment(members, "code"), "hamming-index")
     available = members.limit(k).count()
     asked = queries.select("id", "code").where("code IS NOT NULL")
-    open_queries = written(asked.select(F.col("code").alias("query")).distinct(), "hamming-open")
+    # ``worst`` is the distance of a query's k-th neighbour so far.
+    open_queries = written(asked.select(F.col("code").alias("query")).distinct().withColumn("worst", F.lit(CODE_BITS)),
+                           "hamming-open")
     found, finished = None, []
     masks_by_bits = codes.sparkSession.range(1 << SEGMENT_BITS).select(F.col("id").cast("int").alias("mask"))
 
     for radius in range(SEGMENT_BITS + 1):
-        if open_queries.isEmpty():
+        if not available or open_queries.isEmpty():
             break
         masks = masks_by_bits.where(F.bit_count("mask") == radius).agg(F.collect_list("mask").alias("masks"))
         probes = (_by_segment(open_queries, "query").crossJoin(F.broadcast(masks))  # one row: at most 12,870 masks
-                  .select("query", "segment", F.explode("masks").alias("mask"), "value")
-                  .select("query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
+                  .select("query", "worst", "segment", F.explode("masks").alias("mask"), "value")
+                  .select("query", "worst", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
         other = F.col("query").bitwiseXOR(F.col("code"))
         apart = [F.bit_count(_segment(other, i)) for i in range(SEGMENTS)]
         # A code is taken once: at the smallest of its segment distances, in the first segment that has it.
@@ -74,17 +78,17 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         for i in range(SEGMENTS):
             once = once & F.when(F.col("segment") > i, apart[i] > radius).otherwise(apart[i] >= radius)
         # Spark takes the probes for as few as the queries they come from and would broadcast them.
-        met = (probes.join(index.hint("merge"), ["segment", "value"]).where(once)
+        met = (probes.join(index.hint("merge"), ["segment", "value"]).where(once & (F.bit_count(other) <= F.col("worst")))
                .select("query", F.bit_count(other).alias("distance"), "id"))
         nearest_yet = _first_of_key(met if found is None else found.unionByName(met), "query", ["distance", "id"], k)
         found = written(nearest_yet, "hamming-found")
         reach = SEGMENTS * (radius + 1) - 1
-        state = found.groupBy("query").agg(
-            ((F.count("*") >= available) & ((F.max("distance") <= reach) | F.lit(radius == SEGMENT_BITS))).alias("over"))
-        over = state.where("over").select("query")
-        finished.append(found.join(over, "query", "left_semi"))
-        still_open = written(open_queries.join(over, "query", "left_anti"), "hamming-open")
-        found, open_queries = found.join(over, "query", "left_anti"), still_open
+        worst = found.groupBy("query").agg(F.when(F.count("*") >= available, F.max("distance")).alias("worst"))
+        open_queries = written(open_queries.select("query").join(worst, "query", "left")
+                               .select("query", F.coalesce("worst", F.lit(CODE_BITS)).alias("worst"))
+                               .where(F.col("worst") > reach), "hamming-open")
+        finished.append(found.join(open_queries, "query", "left_anti"))
+        found = found.join(open_queries, "query", "left_semi")
 
     if not finished:
         return asked.select(F.col("id").alias("query_id"), "id", F.lit(0).alias("distance"), F.lit(1).alias("rank")).limit(0)

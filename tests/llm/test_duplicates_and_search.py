@@ -89,3 +89,30 @@ def test_nearest_codes_equal_brute_force(spark, k):
         nearest = sorted(((known[query] ^ c).bit_count(), i) for i, c in known.items())[:k]
         assert [(d, i) for _, d, i in sorted(got)] == nearest
     assert hamming_search.nearest(frame.limit(0), frame.limit(0), k).count() == 0
+    assert hamming_search.nearest(frame.limit(0), frame, k).count() == 0
+
+
+def test_scattered_codes_equal_brute_force(spark):
+    # Neighbours of unrelated codes lie far away, so the search has to grow its radius several times.
+    draw = random.Random(5)
+    codes = {i: draw.getrandbits(64) - (1 << 63) for i in range(3_000)}
+    frame = spark.createDataFrame(list(codes.items()), "id long, code long")
+    found = {}
+    for r in hamming_search.nearest(frame, frame.where("id % 300 = 0"), 5).collect():
+        found.setdefault(r["query_id"], []).append((r["distance"], r["id"]))
+    apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    assert {q: sorted(got) for q, got in found.items()} == {
+        q: sorted((apart(codes[q], c), i) for i, c in codes.items())[:5] for q in range(0, 3_000, 300)}
+
+
+def test_sign_codes_fold_long_vectors(spark):
+    draw = random.Random(6)
+    vectors = [[draw.uniform(-1, 1) for _ in range(n)] for n in (0, 3, 64, 70, 200)] + [None, [None, 1.0, -1.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<double>")
+    for row in frame.select("id", hamming_search.sign_code(frame["vector"]).alias("code")).collect():
+        vector = vectors[row["id"]]
+        if vector is None:
+            assert row["code"] is None
+        else:
+            sums = [sum(x or 0.0 for x in vector[i::64]) for i in range(64)]
+            assert row["code"] % (1 << 64) == sum(1 << i for i, total in enumerate(sums) if total > 0)
