@@ -22,10 +22,12 @@ CODE_BITS = SEGMENTS * SEGMENT_BITS
 
 def sign_code(vector: Column) -> Column:
     """64 sign bits of a vector; dimensions beyond the 64th are folded onto the first ones."""
-    folded = lambda i: F.aggregate(
-        F.filter(vector, lambda _, at: at % 64 == i), F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)),
-                       lambda i: F.when(folded(i) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i))
+    last_fold = F.greatest(F.ceil(F.size(vector) / CODE_BITS).cast("int"), F.lit(1)) - 1
+    folded = F.aggregate(
+        F.sequence(F.lit(0), last_fold), F.array_repeat(F.lit(0.0), CODE_BITS),
+        lambda sums, fold: F.zip_with(sums, F.slice(vector, fold * CODE_BITS + 1, F.lit(CODE_BITS)),
+                                      lambda total, x: total + F.coalesce(x.cast("double"), F.lit(0.0))))
+    bits = F.transform(folded, lambda total, i: F.when(total > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i))
                        .otherwise(F.lit(0).cast("long")))
     return F.when(vector.isNotNull(), F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: code.bitwiseOR(bit)))
 
