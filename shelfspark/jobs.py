@@ -3,7 +3,8 @@
 Every job takes ``(spark, tables_dir)`` and optional parameters.  The folder
 holds one Parquet dataset per table: ``sales_feed`` and the eleven ``wh_``
 tables.  Jobs that change a table write its new version under the shared
-folder named by ``spark.checkpoint.dir`` and return what they wrote.
+folder named by ``spark.checkpoint.dir`` and return what they wrote.  Jobs that
+add products, orders or order lines write only the new rows, to be appended.
 """
 
 from __future__ import annotations
@@ -47,6 +48,14 @@ def _versioned(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataF
     return write_version(spark, run_dir(spark, job), name, df)
 
 
+def _added(spark: SparkSession, job: str, name: str, result: load.StepResult) -> DataFrame:
+    """Write the rows a step adds to a table, and beside them, as ``set_aside``, those it refused."""
+    folder = run_dir(spark, job)
+    if result.set_aside is not None:
+        result.set_aside.write.parquet(f"{folder}/set_aside")
+    return write_version(spark, folder, name, result.table)
+
+
 # -- the flattened view and its reports ---------------------------------------
 
 def sales_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,36 +305,33 @@ def load_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub_categories = load.load_sub_category(staging, categories,
                                             _t(spark, tables_dir, "wh_sub_category")).table
     products = _t(spark, tables_dir, "wh_product")
-    new = load.load_product(staging, categories, sub_categories, products).table
-    written = _versioned(spark, "load_product", "wh_product", products.unionByName(new))
-    return written.join(products.select("product_id").distinct(), "product_id", "left_anti")
+    return _added(spark, "load_product", "wh_product",
+                  load.load_product(staging, categories, sub_categories, products))
 
 
 def order_candidates(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return load.order_candidates(_t(spark, tables_dir, "wh_customer"), as_of)
 
 
-def _new_orders(spark, tables_dir, as_of, seed):
+def _new_orders(spark, tables_dir, as_of, seed, p, cap):
     cand = load.order_candidates(_t(spark, tables_dir, "wh_customer"), as_of)
     return load.generate_orders(cand, _t(spark, tables_dir, "wh_order"),
-                                _t(spark, tables_dir, "wh_ship_mode"), seed)
+                                _t(spark, tables_dir, "wh_ship_mode"), seed, p, cap)
 
 
-def generate_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
-                    seed: str = SEED) -> DataFrame:
-    orders = _t(spark, tables_dir, "wh_order")
-    new = _new_orders(spark, tables_dir, as_of, seed)
-    written = _versioned(spark, "generate_orders", "wh_order", orders.unionByName(new))
-    return written.join(orders.select("order_id"), "order_id", "left_anti")
+def generate_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, seed: str = SEED,
+                    p: float = 0.2, cap: int | None = 50) -> DataFrame:
+    """New orders from a share ``p`` of the candidates, at most ``cap`` (None: all)."""
+    new = _new_orders(spark, tables_dir, as_of, seed, p, cap)
+    return _added(spark, "generate_orders", "wh_order", load.StepResult(new))
 
 
-def generate_order_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
-                         seed: str = SEED) -> DataFrame:
-    orders = _t(spark, tables_dir, "wh_order").unionByName(_new_orders(spark, tables_dir, as_of, seed))
-    lines = _t(spark, tables_dir, "wh_order_product")
-    new = load.generate_order_lines(orders, _t(spark, tables_dir, "wh_product"), lines, seed).table
-    written = _versioned(spark, "generate_order_lines", "wh_order_product", lines.unionByName(new))
-    return written.join(lines.select("order_product_id"), "order_product_id", "left_anti")
+def generate_order_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, seed: str = SEED,
+                         k: int = 3, p: float = 0.2, cap: int | None = 50) -> DataFrame:
+    """Lines for ``k`` drawn products on every order, the newly generated ones included."""
+    orders = _t(spark, tables_dir, "wh_order").unionByName(_new_orders(spark, tables_dir, as_of, seed, p, cap))
+    return _added(spark, "generate_order_lines", "wh_order_product", load.generate_order_lines(
+        orders, _t(spark, tables_dir, "wh_product"), _t(spark, tables_dir, "wh_order_product"), seed, k))
 
 
 def backfill_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,20 +161,20 @@ def load_city(states: DataFrame, cities: DataFrame, buckets: int = DEFAULT_BUCKE
                       _set_aside(long_rows, "city_name longer than 100"))
 
 
-MAX_SEGMENTS = 10_000
+PAIRING_PARTS = 64
 
 
 def segment_city_pairs(segments: DataFrame, cities: DataFrame, name_rule: str = "from") -> DataFrame:
     """Every segment paired with every city, as candidate customers.
 
-    The segment table is a short list of market segments; it is read as one
-    array value (checked to stay under ``MAX_SEGMENTS`` entries) and exploded
-    onto the city rows, so no cartesian join is planned.
+    Cities are dealt into parts and each part meets its own copy of the segments,
+    so the pairing is spread over tasks however long either table is.
     """
-    seg = segments.select(F.struct("segment_id", "segment_name").alias("s"))
-    seg_array = seg.select(F.array_sort(F.collect_list("s"))).scalar()
-    size_ok = F.assert_true(F.size(seg_array) <= MAX_SEGMENTS, "segment table too large to pair")
-    pairs = cities.select("city_id", "city_name", F.explode(seg_array).alias("s"), size_ok.alias("_ok"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PAIRING_PARTS - 1)))
+    seg = segments.select(F.struct("segment_id", "segment_name").alias("s"), parts.alias("_part"))
+    dealt = cities.select("city_id", "city_name",
+                          F.pmod(F.xxhash64("city_id", "city_name"), F.lit(PAIRING_PARTS)).cast("int").alias("_part"))
+    pairs = dealt.join(seg, "_part")
     if name_rule == "from":
         name = F.concat(F.lit("Customer from "), F.col("city_name"), F.lit(" - "), F.col("s.segment_name"))
     else:

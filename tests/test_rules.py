@@ -29,7 +29,7 @@ def test_validation_edge_cases(spark):
     rows += [with_(i, v) for i in range(5) for v in (None, "", "   ")]  # 15 invalid text cases
     rows += [with_(0, "\t")]                        # a lone tab is content: valid
     rows += [with_(6, 0), with_(6, -1), with_(5, D("-0.0001"))]     # invalid numbers
-    rows += [with_(6, None)]                        # NULL quantity, sales 261.96: valid
+    rows += [with_(6, None)]                        # NULL quantity, positive sales: valid
     rows += [tuple(list(with_(6, None))[:5] + [D("-1"), None, D("1")])]  # NULL quantity, sales -1
     rows += [with_(7, None)]                        # profit is never checked: valid
     df = feed_rows(spark, rows)
