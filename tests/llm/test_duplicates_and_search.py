@@ -40,6 +40,45 @@ def test_large_loose_group_and_copies_become_one_class(spark):
     assert classes == {0}
 
 
+def test_close_pairs_in_a_loose_family_are_found(spark):
+    # All texts share most of their words, but only each two neighbours are similar enough.
+    base, rows = words(12, 300), []
+    for i in range(400):
+        pair, own = random.Random(i // 2), random.Random(1000 + i)
+        text = list(base)
+        for draw, edits in ((pair, 4), (own, 1)):
+            for at in draw.sample(range(300), edits):
+                text[at] = "".join(draw.choices("klmnop", k=6))
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bags = weighted_minhash.WeightedShingles(weighted_minhash.rarity_levels(docs))
+    known = [bags.bag(text) for _, text in rows]
+    least = 0.85
+    similar = [(a, b) for b in range(400) for a in range(b) if bags.similarity(known[a], known[b]) >= least]
+    assert 150 < len(similar) < 250
+    classes = {r["doc_id"]: r["class_id"] for r in weighted_minhash.near_duplicates(docs, least).collect()}
+    assert [(a, b) for a, b in similar if classes[a] != classes[b]] == []
+    assert len(set(classes.values())) > 150
+
+
+def test_similar_bags_equal_brute_force():
+    bags, draw = weighted_minhash.WeightedShingles({}), random.Random(13)
+    base, texts = words(13, 60) * 2, []
+    for _ in range(100):
+        text = list(base)
+        for at in draw.sample(range(120), draw.randrange(1, 7)):
+            text[at] = "".join(draw.choices("klmnop", k=6))
+        texts.append(text + text[:draw.randrange(30)])
+    known = [bags.bag(" ".join(text)) for text in texts]
+    alike = lambda a, b: bags.similarity(known[a], known[b]) >= 0.8
+    links = list(zip(*weighted_minhash.similar_bags(known, 0.8)))
+    assert links and all(alike(a, b) for a, b in links)
+    root = list(range(100))
+    for a, b in links:
+        root = [root[a] if r == root[b] else r for r in root]
+    assert all(root[a] == root[b] for a in range(100) for b in range(a) if alike(a, b))
+
+
 def test_sampled_values_agree_as_often_as_the_texts_are_similar():
     bags = weighted_minhash.WeightedShingles({})
     agree, similar = 0, 0.0
