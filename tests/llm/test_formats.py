@@ -37,6 +37,23 @@ def test_a_template_that_rewrites_history_is_reported():
     assert piece[begins:ends] == "]]"
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def numbered(turns):
+        return f"{turns[0][1]}\n" + "".join(f"{at}. {role}: {text}\n" for at, (role, text) in enumerate(turns, 1))
+
+    def forgetful(turns):
+        return "".join(f"{role}: {'...' if at == 0 and len(turns) > 11 else text}\n" for at, (role, text) in enumerate(turns))
+
+    # Made-up turns.
+    turns = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(25)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = sorted(chat_format.format_turns(frame, numbered).collect(), key=lambda r: r["turn_no"])
+    assert "".join(r["formatted"] for r in rows) == numbered([t[2:] for t in turns])
+    assert [r["formatted"][r["text_begins"]:r["text_ends"]] for r in rows[1:]] == [t[3] for t in turns[1:]]
+    with pytest.raises(Exception, match="changed the text of the 11 turns before it"):
+        chat_format.format_turns(frame, forgetful).collect()
+
+
 def test_archives_hold_every_page(spark):
     large, long_page = "<p>same</p>" * 100, "é" * 150_000
     pages = [(1, "http://a.net/", large), (2, None, large), (9, "x y\r\nz", large), (3, "http://b.org/", None), (4, "u", ""),
