@@ -1,11 +1,10 @@
 """Finding benchmark items inside documents.
 
-Every benchmark item is compared with windows of its own length.  A window's
-SimHash fingerprint is looked up in an index of the items' fingerprints, cut into
-eight blocks of eight bits: two fingerprints up to 15 bits apart agree in some block
-up to one bit, so the index meets all of them.  What it meets is verified by the exact
-similarity of the weighted five-word shingles.  A window without a single shingle of
-any item has similarity zero and is not fingerprinted.
+Every benchmark item is compared with windows of its own length.  A window whose
+shingles weigh too little in all items together to be similar to any is left out.  The
+others' SimHash fingerprints are compared with those of the items, and what is at most
+23 of 64 bits apart is verified by the exact similarity of the weighted five-word
+shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from shelfspark.llm.batches import ROWS_AT_A_TIME
 from shelfspark.llm.shingles import SHINGLE_WORDS, hashed_words, shingle_hashes, word_hashes
 
-RADIUS = 15
-BLOCKS = 8
+# Of texts with a similarity of 0.8 hardly any have fingerprints farther apart.
+RADIUS = 23
 # Benchmark text searched for in one pass over the documents; more takes more passes.
 ITEM_BYTES_PER_PASS = 16 << 20
 
@@ -36,7 +35,7 @@ def _running_votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 1e-9, axis=1, bitorder="little")
+    return np.packbits(votes > 1e-9, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 class ItemIndex:
@@ -61,8 +60,8 @@ class ItemIndex:
             ids = [i for i, (n, _) in shingled.items() if n == length]
             prints = np.concatenate([_fingerprints(_running_votes(s, self.weigh(s))[-1:])
                                      for s in (shingled[i][1] for i in ids)])
-            near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ prints.T[None]) <= RADIUS // BLOCKS
-            self.by_length[length] = (ids, prints, near, [Counter(shingled[i][1].tolist()) for i in ids])
+            lightest = min(self.weigh(shingled[i][1]).sum() for i in ids)
+            self.by_length[length] = (ids, prints, lightest, [Counter(shingled[i][1].tolist()) for i in ids])
 
     def _places(self, shingles: np.ndarray) -> np.ndarray:
         return np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -89,21 +88,22 @@ class ItemIndex:
         hits = hits[self.known[self._places(shingles[hits])] == shingles[hits]]
         if not len(hits):
             return []
-        votes, best = _running_votes(shingles, self.weigh(shingles)), {}
-        for length, (ids, prints, near, bags) in self.by_length.items():
+        votes, best = None, {}
+        held = np.zeros(len(shingles) + 1)
+        held[hits + 1] = self.weigh(shingles[hits])
+        held = np.cumsum(held)
+        for length, (ids, prints, lightest, bags) in self.by_length.items():
             span = length - SHINGLE_WORDS + 1
             if span > len(shingles):
                 continue
-            # Windows that hold at least one shingle of an item.
-            held = np.concatenate([[0], np.cumsum(np.bincount(hits, minlength=len(shingles)))])
-            starts = np.flatnonzero(held[span:] > held[:-span])
+            # What a window shares with an item weighs at least this share of the item.
+            starts = np.flatnonzero(held[span:] - held[:-span] >= least * lightest - 1e-6)
+            if not len(starts):
+                continue
+            if votes is None:
+                votes = _running_votes(shingles, self.weigh(shingles))
             found = _fingerprints(votes[starts + span] - votes[starts])
-            met = near[found[:, 0], 0]
-            for block in range(1, BLOCKS):
-                met = met | near[found[:, block], block]
-            windows, candidates = np.nonzero(met)
-            apart = np.bitwise_count(found[windows] ^ prints[candidates]).sum(axis=1)
-            for window, item in zip(windows[apart <= RADIUS], candidates[apart <= RADIUS]):
+            for window, item in zip(*np.nonzero(np.bitwise_count(found[:, None] ^ prints) <= RADIUS)):
                 start = int(starts[window])
                 alike = self.similarity(Counter(shingles[start:start + span].tolist()), bags[item])
                 if alike >= least and alike > best.get(ids[item], (0.0,))[0]:

@@ -1,10 +1,12 @@
 """Near duplicates, benchmark search and Hamming search against brute force."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from shelfspark.llm import components, decontaminate, hamming_search, weighted_minhash
+from shelfspark.llm.shingles import hashed_words, shingle_hashes
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -112,6 +114,23 @@ def test_benchmark_items_are_found_in_place(spark):
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_equal_brute_force():
+    draw, missed, similar = random.Random(14), 0, 0
+    items = [words(100 + i, draw.randrange(30, 90)) for i in range(40)]
+    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    for _ in range(100):
+        for i, item in enumerate(items):
+            text = list(item)
+            for at in draw.sample(range(len(text)), max(1, len(text) // 40)):
+                text[at] = "".join(draw.choices("klmnop", k=6))
+            one, other = (Counter(shingle_hashes(hashed_words(" ".join(t), index.words)).tolist()) for t in (text, item))
+            if index.similarity(one, other) >= 0.8:
+                similar += 1
+                missed += i not in [found[0] for found in index.search(" ".join(text), 0.8)]
+    assert similar > 1000
+    assert missed == 0
+
+
 @pytest.mark.parametrize("k", [3, 10])
 def test_nearest_codes_equal_brute_force(spark, k):
     draw = random.Random(k)
