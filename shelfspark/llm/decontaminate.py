@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfspark.llm.batches import ROWS_AT_A_TIME
 from shelfspark.llm.shingles import SHINGLE_WORDS, hashed_words, shingle_hashes, word_hashes
@@ -117,29 +118,32 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
     ``docs`` has doc_id and text, ``items`` item_id and text.  Returns doc_id,
     item_id, similarity, first_word and n_words, one row per pair with its best
     window.  Case and signs do not count.  Items of fewer than five words and null
-    texts match nothing; a repeated item id is searched for once, with its first text.
+    texts match nothing.  Different texts under one id, or without an id, are items of
+    their own; repeated rows are one.
     """
-    items = (items.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")))
+    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // ITEM_BYTES_PER_PASS + 1
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
+    item_arrow_type = to_arrow_type(items.schema["item_id"].dataType)
     names = ["doc_id", "item_id", "similarity", "first_word", "n_words"]
 
     def one_pass(number: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).orderBy("item_id").collect()
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
         sent = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in part])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(sent.value)
+            item_ids = [item_id for item_id, _ in sent.value]
+            index = ItemIndex([(place, text) for place, (_, text) in enumerate(sent.value)])
             for batch in batches:
                 for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
                     ids, texts = (c.to_pylist() for c in batch.slice(at, ROWS_AT_A_TIME).columns)
-                    made = [(i, *found) for i, text in zip(ids, texts) for found in index.search(text, least)]
+                    made = [(i, item_ids[item], *found) for i, text in zip(ids, texts) for item, *found in index.search(text, least)]
                     if made:
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, t) for c, t in zip(zip(*made), (batch.schema[0].type, None, pa.float64(),
+                            [pa.array(c, t) for c, t in zip(zip(*made), (batch.schema[0].type, item_arrow_type, pa.float64(),
                                                                          pa.int64(), pa.int64()))], names)
 
         return docs.mapInArrow(run, f"doc_id {id_type}, item_id {item_type}, similarity double, first_word long, n_words long")

@@ -114,6 +114,14 @@ def test_benchmark_items_are_found_in_place(spark):
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_every_text_of_a_benchmark_is_searched_for(spark):
+    texts = [" ".join(words(20 + i, 20)) for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(0, 1), (1, 1), (2, None), (3, None)}
+
+
 def test_edited_benchmark_items_equal_brute_force():
     draw, missed, similar = random.Random(14), 0, 0
     items = [words(100 + i, draw.randrange(30, 90)) for i in range(40)]
