@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.llm import (byte_bpe, decontaminate, hamming_search, quality_classifier, token_counts, toxicity,
-                            url_rules, warc, weighted_minhash)
+from shelfspark.llm import (byte_bpe, decontaminate, filter_audit, hamming_search, quality_classifier, token_counts,
+                            toxicity, url_rules, warc, weighted_minhash)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return url_rules.page_verdicts(table(spark, tables_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at every place of every order, by language."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
