@@ -7,8 +7,11 @@ lookups instead of a loop over bytes.  Where the state changes, a word begins or
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # Kinds of bytes.  White space is U+0020 and U+0009 to U+000D.
 SPACE, OTHER, CAPITAL, SYMBOL, CONTINUATION = range(5)
@@ -35,6 +38,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(column: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """The column in slices of about ``most_bytes``; a longer text is a slice of its own."""
+    borders = text_bytes(column)[1]
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(borders, borders[at] + most_bytes, "right")) - 1)
+        yield column.slice(at, to - at)
+        at = to
+
+
 def count_between(marks: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """How many set marks lie between each border and the next."""
     return np.diff(np.searchsorted(np.flatnonzero(marks), borders))
@@ -84,7 +97,7 @@ class Words:
             mixed = (out[short] ^ self._piece(short, at)) * _MIX
             out[short] = mixed ^ (mixed >> np.uint64(29))
         for word in np.flatnonzero(self.lengths > LONG_WORD):
-            out[word] = hash(self.text(word)) & 0xFFFFFFFFFFFFFFFF
+            out[word] = xxhash.xxh3_64_intdigest(self.text(word))
         return out
 
     def equal(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:

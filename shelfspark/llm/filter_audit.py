@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.byte_scan import (CAPITAL, CONTINUATION, SYMBOL, Words, count_between, first_in_text, kind_table,
-                                      text_bytes, word_spans)
+                                      slices, text_bytes, word_spans)
 from shelfspark.llm.scratch import written
 
 # Characters of code and markup that prose does without.
@@ -30,16 +30,6 @@ BYTES_AT_A_TIME = 1 << 20
 MEASURES = ("n_words", "n_distinct_words", "n_capitals", "n_chars", "n_symbols")
 
 
-def _pieces(column: pa.Array) -> Iterator[pa.Array]:
-    """The column in slices of about ``BYTES_AT_A_TIME`` bytes."""
-    borders = text_bytes(column)[1]
-    at = 0
-    while at < len(column):
-        to = max(at + 1, int(np.searchsorted(borders, borders[at] + BYTES_AT_A_TIME, "right")) - 1)
-        yield column.slice(at, to - at)
-        at = to
-
-
 def measure_column(column: pa.Array, kinds_of: np.ndarray) -> list[np.ndarray]:
     """The ``MEASURES`` of every text of a column."""
     data, borders = text_bytes(column)
@@ -66,7 +56,7 @@ def measure_texts(docs: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
         kinds_of = kind_table(symbols)
         for batch in batches:
             at = 0
-            for texts in _pieces(batch.column(2)):
+            for texts in slices(batch.column(2), BYTES_AT_A_TIME):
                 digests = [hashlib.sha256((t or "").encode()).digest() for t in texts.to_pylist()]
                 rows = batch.slice(at, len(texts))
                 at += len(texts)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.llm import (byte_bpe, decontaminate, filter_audit, hamming_search, quality_classifier, token_counts,
-                            toxicity, url_rules, warc, weighted_minhash)
+from shelfspark.llm import (byte_bpe, decontaminate, filter_audit, hamming_search, quality_classifier,
+                            repeated_passages, token_counts, toxicity, url_rules, warc, weighted_minhash)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five text filters removes at every place of every order, by language."""
     return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones, as digests."""
+    return repeated_passages.kept_text_digests(table(spark, tables_dir, "documents"))
