@@ -27,8 +27,9 @@ WINDOW_WORDS = 50
 # Texts that a task compares with each other before it sends anything.
 BYTES_AT_A_TIME = 8 << 20
 # Text whose hashes one group of the exchange looks after.
-BYTES_PER_GROUP = 16 << 20
+BYTES_PER_GROUP = 8 << 20
 SENT = "group long, ids binary, texts binary, sizes binary, places binary, keys binary"
+SENT_COLUMNS = pa.schema([("group", pa.int64()), *[(c, pa.binary()) for c in ("ids", "texts", "sizes", "places", "keys")]])
 PLACES = "doc_id long, text_hash long, places binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TURN = np.uint64(0xD6E8FEB86659FD93)
@@ -77,33 +78,63 @@ class Batch:
         self.place = np.arange(len(self.words)) - self.begins[self.doc]
         self.left = self.sizes[self.doc] - self.place
 
-    def sent(self, at: np.ndarray, keys: np.ndarray, groups: int, flags: np.ndarray | int = 0) -> list[tuple]:
-        """Rows that take places and their keys to the groups that look after the keys."""
-        group = (keys[:, 0] >> np.uint64(40)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        flags = np.broadcast_to(flags, len(at))
-        cuts = np.flatnonzero(np.diff(group[order])) + 1
-        return [self._row(int(group[part[0]]), at[part], flags[part], keys[part]) for part in np.split(order, cuts) if len(part)]
+    def sent(self, at: np.ndarray, groups: int, keys: np.ndarray | None = None,
+             flags: np.ndarray | int = 0) -> Iterator[pa.RecordBatch]:
+        """Places of this batch on their way to the groups that look after their keys.
 
-    def _row(self, group: int, at: np.ndarray, flags: np.ndarray, keys: np.ndarray | None) -> tuple:
+        Places without keys need no other task's answer.
+        """
         doc = self.doc[at]
-        cuts = np.flatnonzero(np.diff(doc, prepend=-1))
-        docs = doc[cuts]
-        return (group, _packed(self.ids[docs], "<i8"), self.text_hashes[docs].tobytes(),
-                _packed(np.diff(np.append(cuts, len(at)))), _packed(self.place[at] * 2 + flags),
-                None if keys is None else keys.tobytes() if keys.shape[1] > 1 else
-                keys.view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
-
-    def settled(self, at: np.ndarray, groups: int) -> list[tuple]:
-        """A row with places that need no other task's answer."""
-        return [self._row(int(self.ids[0]) % groups, at, np.zeros(len(at), int), None)] if len(at) else []
+        group = np.zeros(len(at), np.int64) + int(self.ids[0]) % groups if keys is None else (
+            (keys[:, 0] >> np.uint64(40)) % np.uint64(groups)).astype(np.int64)
+        return _dealt(group, self.ids[doc], self.text_hashes[doc], self.place[at] * 2 + flags, keys)
+
+
+def _dealt(group: np.ndarray, ids: np.ndarray, texts: np.ndarray, places: np.ndarray,
+           keys: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """A row for each group with its places, listed document by document."""
+    order = np.argsort(group, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
+        own, text = ids[part], texts[part]
+        docs = _changes(own, text)
+        rows.append((int(group[part[0]]), _packed(own[docs], "<i8"), text[docs].tobytes(),
+                     _packed(np.diff(np.append(docs, len(part)))), _packed(places[part]),
+                     None if keys is None else keys[part].tobytes() if keys.shape[1] > 1 else
+                     keys[part].view(np.uint8)[:, :5].tobytes()))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SENT_COLUMNS)], schema=SENT_COLUMNS)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
+
+
+def _opened(table: pa.Table, with_keys: bool) -> tuple[np.ndarray, ...]:
+    """Ids, text hashes, places and, if asked for, keys of the rows that have them or of those that don't."""
+    parts: list[list] = [[np.zeros(0, np.int64)] for _ in range(3)] + [[]]
+    for row in table.to_pylist():
+        if (row["keys"] is not None) != with_keys:
+            continue
+        sizes, places = _unpacked(row["sizes"]), _unpacked(row["places"])
+        parts[0].append(np.repeat(_unpacked(row["ids"], "<i8"), sizes))
+        parts[1].append(np.repeat(np.frombuffer(row["texts"], np.int64), sizes))
+        parts[2].append(places)
+        if with_keys:
+            keys = np.frombuffer(row["keys"], np.uint8).reshape(len(places), -1)
+            if keys.shape[1] < 8:
+                keys = np.pad(keys, ((0, 0), (0, 8 - keys.shape[1])))
+            parts[3].append(keys.view(np.uint64))
+    return tuple(np.concatenate(p) for p in parts if p)
 
 
 def _runs_of_equals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts equal keys together, where each run of them begins, and the run of each."""
     order = np.lexsort(keys.T[::-1]) if keys.shape[1] > 1 else np.argsort(keys[:, 0], kind="stable")
-    ranked = keys[order]
-    begins = np.flatnonzero(np.concatenate([[True], (ranked[1:] != ranked[:-1]).any(axis=1)])) if len(order) else order
+    begins = _changes(*keys[order].T)
     return order, begins, np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(order))))
 
 
@@ -117,7 +148,7 @@ def _shared_blocks(keys: np.ndarray, docs: np.ndarray, anchors: np.ndarray) -> t
     shared = np.zeros(len(order), bool)
     shared[order] = (several & anchored)[run]
     held = order[shared[order] & anchors[order].astype(bool)]
-    return shared, held[np.flatnonzero(np.concatenate([[True], (keys[held[1:]] != keys[held[:-1]]).any(axis=1)]))] if len(held) else held
+    return shared, held[_changes(*keys[held].T)]
 
 
 def _later_copies(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -138,50 +169,36 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Batch, pa.Reco
             yield Batch(rows.column(0).to_numpy(), rows.column(1).to_numpy(), texts), rows
 
 
-def _answered(sent: DataFrame, found: Callable[..., np.ndarray], key_numbers: int) -> DataFrame:
-    """The places that ``found`` picks among all with equal keys, by document."""
+def _answered(sent: DataFrame, found: Callable[..., np.ndarray], groups: int) -> DataFrame:
+    """The places that ``found`` picks among all with equal keys, a row for each document."""
     def answer(table: pa.Table) -> pa.Table:
-        parts: list[list] = [[], [], [], [], []]
-        settled: list[list] = [[], [], []]
-        for row in table.to_pylist():
-            sizes, places = _unpacked(row["sizes"]), _unpacked(row["places"])
-            ids = np.repeat(_unpacked(row["ids"], "<i8"), sizes)
-            texts = np.repeat(np.frombuffer(row["texts"], np.int64), sizes)
-            if row["keys"] is None:
-                for side, values in zip(settled, (ids, texts, places)):
-                    side.append(values)
-                continue
-            if key_numbers > 1:
-                keys = np.frombuffer(row["keys"], np.uint64).reshape(-1, key_numbers)
-            else:
-                keys = np.zeros((len(places), 8), np.uint8)
-                keys[:, :5] = np.frombuffer(row["keys"], np.uint8).reshape(-1, 5)
-                keys = keys.view(np.uint64)
-            for side, values in zip(parts, (ids, texts, places >> 1, places & 1, keys)):
-                side.append(values)
-        if parts[0]:
-            ids, texts, places, flags, keys = map(np.concatenate, parts)
-            chosen = found(keys, ids, flags)
-            for side, values in zip(settled, (ids, texts, places * 2)):
-                side.append(values[chosen])
-        ids, texts, places = map(np.concatenate, settled)
+        ids, texts, places = _opened(table, False)
+        asked = _opened(table, True)
+        if len(asked) == 4:
+            chosen = found(asked[3], asked[0], asked[2] & 1)
+            ids, texts, places = (np.concatenate([a, b[chosen]]) for a, b in zip((ids, texts, places), asked))
+        order = np.lexsort((places, texts, ids))
+        ids, texts, places = ids[order], texts[order], places[order]
+        home = ((ids.astype(np.uint64) * _MIX >> np.uint64(33)) % np.uint64(groups)).astype(np.int64)
+        return pa.Table.from_batches(_dealt(home, ids, texts, places), SENT_COLUMNS)
+
+    def by_document(table: pa.Table) -> pa.Table:
+        ids, texts, places = _opened(table, False)
         order = np.lexsort((places, texts, ids))
         ids, texts, places = ids[order], texts[order], places[order] >> 1
-        cuts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1])])) if len(ids) else order
-        ends = np.append(cuts, len(ids))[1:]
-        return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "text_hash": pa.array(texts[cuts], pa.int64()),
-                         "places": pa.array([_packed(places[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
+        docs = _changes(ids, texts)
+        packed = [_packed(part) for part in np.split(places, docs[1:])] if len(docs) else []
+        return pa.table({"doc_id": pa.array(ids[docs], pa.int64()), "text_hash": pa.array(texts[docs], pa.int64()),
+                         "places": pa.array(packed, pa.binary())})
 
-    places = sent.groupBy("group").applyInArrow(answer, PLACES)
-    return places.groupBy("doc_id", "text_hash").agg(F.collect_list("places").alias("places"))
+    return sent.groupBy("group").applyInArrow(answer, SENT).groupBy("group").applyInArrow(by_document, PLACES)
 
 
 def _marked(batch: Batch, places: pa.Array) -> np.ndarray:
     """Which words of a batch are at one of the places listed for their document."""
     marks = np.zeros(len(batch.words), bool)
-    for begin, lists in zip(batch.begins, places.to_pylist()):
-        for data in lists or ():
-            marks[begin + _unpacked(data)] = True
+    for begin, data in zip(batch.begins, places.to_pylist()):
+        marks[begin + _unpacked(data)] = True
     return marks
 
 
@@ -191,13 +208,6 @@ def _within(marks: np.ndarray, before: int, after: int) -> np.ndarray:
     return sums[before + after + 1:] > sums[:len(marks)]
 
 
-def _record_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    if rows:
-        types = (pa.int64(), *[pa.binary()] * 5)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                         ["group", "ids", "texts", "sizes", "places", "keys"])
-
-
 def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
     """Where windows begin that also stand in a document of smaller id: doc_id, text_hash and packed places.
 
@@ -214,12 +224,12 @@ def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
             offsets = (batch.ids.astype(np.uint64) * _MIX >> np.uint64(33)).astype(np.int64) % block
             anchors = batch.place[at] % block == offsets[batch.doc[at]]
             shared, kept = _shared_blocks(keys, batch.doc[at], anchors)
-            yield from _record_batches(batch.settled(at[shared], groups))
+            yield from batch.sent(at[shared], groups)
             send = ~shared
             send[kept] = True
-            yield from _record_batches(batch.sent(at[send], keys[send], groups, anchors[send]))
+            yield from batch.sent(at[send], groups, keys[send], anchors[send])
 
-    blocks = written(_answered(docs.mapInArrow(look_up_blocks, SENT), lambda *sent: _shared_blocks(*sent)[0], 1),
+    blocks = written(_answered(docs.mapInArrow(look_up_blocks, SENT), lambda *sent: _shared_blocks(*sent)[0], groups),
                      "shared-blocks")
 
     def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,11 +240,11 @@ def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
                 continue
             keys = np.stack([window_hashes(batch.words, window)[at], window_hashes(~batch.words * _TURN, window)[at]], axis=1)
             later = _later_copies(keys, batch.ids[batch.doc[at]])
-            yield from _record_batches(batch.settled(at[later], groups))
-            yield from _record_batches(batch.sent(at[~later], keys[~later], groups))
+            yield from batch.sent(at[later], groups)
+            yield from batch.sent(at[~later], groups, keys[~later])
 
     around = docs.join(blocks, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "places")
-    return _answered(around.mapInArrow(compare_windows, SENT), lambda keys, ids, _: _later_copies(keys, ids), 2)
+    return _answered(around.mapInArrow(compare_windows, SENT), lambda keys, ids, _: _later_copies(keys, ids), groups)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -256,13 +266,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = []
-            for text, lists in zip(batch.column(1), batch.column(2).to_pylist()):
+            for text, places in zip(batch.column(1), batch.column(2).to_pylist()):
                 words = text.as_py().encode().split()
                 removed = 0
-                if lists:
+                if places is not None:
                     begins = np.zeros(len(words), bool)
-                    for data in lists:
-                        begins[_unpacked(data)] = True
+                    begins[_unpacked(places)] = True
                     gone = _within(begins, window - 1, 0)
                     removed = int(gone.sum())
                     kept = [word for word, out in zip(words, gone.tolist()) if not out]
@@ -275,7 +284,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     # The texts are shuffled once for this join and the one that compares windows.
     found = known.join(repeats, ["doc_id", "text_hash"], "left").select("doc_id", "text", "places")
-    unnamed = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("places"))
+    unnamed = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("binary").alias("places"))
     return found.unionByName(unnamed).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
