@@ -2,9 +2,11 @@
 
 Every job takes ``(spark, tables_dir)`` and optional parameters.  The folder
 holds one Parquet dataset per table: ``sales_feed`` and the eleven ``wh_``
-tables.  Jobs that change a table write its new version under the shared
-folder named by ``spark.checkpoint.dir`` and return what they wrote.  Jobs that
-add products, orders or order lines write only the new rows, to be appended.
+tables.  In its place a job takes the name of a catalog database that
+``open_warehouse`` made; changes to that warehouse stay in it, and every later
+job on it sees them.  On a folder, which is only read, a change goes to a new
+database.  Files are written under the shared folder that
+``spark.checkpoint.dir`` names.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators.sampling import bernoulli_sample as _bernoulli
 from shelfspark.plans import analytics, feed, load, quality, summaries
 from shelfspark.session import run_dir
-from shelfspark.sources.versions import write_version
-from shelfspark.sources.warehouse import feed_path, read_feed, read_table, read_warehouse
+from shelfspark.sources.catalog import append_rows, open_warehouse, replace_table
+from shelfspark.sources.warehouse import feed_path, read_feed, read_table, read_warehouse, write_table, write_warehouse
 
 SEED = load.DEFAULT_SEED
 AS_OF = load.DEFAULT_AS_OF
@@ -44,16 +46,16 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _versioned(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFrame:
-    return write_version(spark, run_dir(spark, job), name, df)
+def _stored(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` the table's content in the warehouse of ``tables_dir``."""
+    return replace_table(open_warehouse(spark, tables_dir), name, df)
 
 
-def _added(spark: SparkSession, job: str, name: str, result: load.StepResult) -> DataFrame:
-    """Write the rows a step adds to a table, and beside them, as ``set_aside``, those it refused."""
-    folder = run_dir(spark, job)
+def _added(spark: SparkSession, job: str, tables_dir: str, name: str, result: load.StepResult) -> DataFrame:
+    """Append the rows a step adds to the stored table, and write those it refused as ``set_aside``."""
     if result.set_aside is not None:
-        result.set_aside.write.parquet(f"{folder}/set_aside")
-    return write_version(spark, folder, name, result.table)
+        result.set_aside.write.parquet(f"{run_dir(spark, job)}/set_aside")
+    return append_rows(open_warehouse(spark, tables_dir), name, result.table)
 
 
 # -- the flattened view and its reports ---------------------------------------
@@ -259,36 +261,34 @@ def _cities(spark, tables_dir, staging):
 
 def load_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = _regions(spark, tables_dir, _staging(spark, tables_dir))
-    return _versioned(spark, "load_region", "wh_region", new)
+    return _stored(spark, tables_dir, "wh_region", new)
 
 
 def load_seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     seeded = _seeded(spark, tables_dir)
-    root = run_dir(spark, "load_seed_dimensions")
-    written = {n: write_version(spark, root, n, df) for n, df in seeded.items()}
-    return load.seed_dimension_rows(written)
+    return load.seed_dimension_rows(write_warehouse(seeded, run_dir(spark, "load_seed_dimensions")))
 
 
 def load_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = load.load_category(_staging(spark, tables_dir), _t(spark, tables_dir, "wh_category")).table
-    return _versioned(spark, "load_category", "wh_category", new)
+    return _stored(spark, tables_dir, "wh_category", new)
 
 
 def load_sub_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging = _staging(spark, tables_dir)
     categories = load.load_category(staging, _t(spark, tables_dir, "wh_category")).table
     new = load.load_sub_category(staging, categories, _t(spark, tables_dir, "wh_sub_category")).table
-    return _versioned(spark, "load_sub_category", "wh_sub_category", new)
+    return _stored(spark, tables_dir, "wh_sub_category", new)
 
 
 def load_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = _states(spark, tables_dir, _staging(spark, tables_dir))
-    return _versioned(spark, "load_state", "wh_state", new)
+    return _stored(spark, tables_dir, "wh_state", new)
 
 
 def load_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = _cities(spark, tables_dir, _staging(spark, tables_dir))
-    return _versioned(spark, "load_city", "wh_city", new)
+    return _stored(spark, tables_dir, "wh_city", new)
 
 
 def load_customer(spark: SparkSession, tables_dir: str, cap: int = 20) -> DataFrame:
@@ -296,7 +296,7 @@ def load_customer(spark: SparkSession, tables_dir: str, cap: int = 20) -> DataFr
     segments = _seeded(spark, tables_dir)["wh_segment"]
     new = load.load_customer(segments, _cities(spark, tables_dir, staging),
                              _t(spark, tables_dir, "wh_customer"), cap).table
-    return _versioned(spark, "load_customer", "wh_customer", new)
+    return _stored(spark, tables_dir, "wh_customer", new)
 
 
 def load_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def load_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub_categories = load.load_sub_category(staging, categories,
                                             _t(spark, tables_dir, "wh_sub_category")).table
     products = _t(spark, tables_dir, "wh_product")
-    return _added(spark, "load_product", "wh_product",
+    return _added(spark, "load_product", tables_dir, "wh_product",
                   load.load_product(staging, categories, sub_categories, products))
 
 
@@ -323,46 +323,39 @@ def generate_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
                     p: float = 0.2, cap: int | None = 50) -> DataFrame:
     """New orders from a share ``p`` of the candidates, at most ``cap`` (None: all)."""
     new = _new_orders(spark, tables_dir, as_of, seed, p, cap)
-    return _added(spark, "generate_orders", "wh_order", load.StepResult(new))
+    return _added(spark, "generate_orders", tables_dir, "wh_order", load.StepResult(new))
 
 
 def generate_order_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, seed: str = SEED,
                          k: int = 3, p: float = 0.2, cap: int | None = 50) -> DataFrame:
     """Lines for ``k`` drawn products on every order, the newly generated ones included."""
     orders = _t(spark, tables_dir, "wh_order").unionByName(_new_orders(spark, tables_dir, as_of, seed, p, cap))
-    return _added(spark, "generate_order_lines", "wh_order_product", load.generate_order_lines(
+    return _added(spark, "generate_order_lines", tables_dir, "wh_order_product", load.generate_order_lines(
         orders, _t(spark, tables_dir, "wh_product"), _t(spark, tables_dir, "wh_order_product"), seed, k))
 
 
 def backfill_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = load.backfill_actuals(_staging(spark, tables_dir), _t(spark, tables_dir, "wh_product"),
                                 _t(spark, tables_dir, "wh_order"), _t(spark, tables_dir, "wh_order_product"))
-    return _versioned(spark, "backfill_actuals", "wh_order_product", new)
+    return _stored(spark, tables_dir, "wh_order_product", new)
 
 
 def bernoulli_sample(spark: SparkSession, tables_dir: str, seed: str = SEED, p: float = 0.2) -> DataFrame:
     return _bernoulli(_t(spark, tables_dir, "wh_order_product"), seed, "order_product_id", p)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "F", "analytics", "feed", "load", "quality",
-    "summaries", "run_dir", "write_version", "feed_path", "read_feed", "read_table", "read_warehouse",
-    "SEED", "AS_OF"}]
-
-
 # -- whole load, changes and publishing -----------------------------------------------
 
 def full_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, seed: str = SEED,
-              out_dir: str | None = None) -> DataFrame:
-    """Validate and load the feed into a new warehouse version; one row per metric.
+              out_dir: str | None = None, p: float = 0.2, cap: int | None = 50, k: int = 3) -> DataFrame:
+    """Validate and load the feed into a new warehouse; one row per metric.
 
     ``out_dir`` names the run's folder; rerunning with the same folder resumes
     a stopped run.  By default a fresh folder under the shared folder is used.
     """
     from shelfspark.plans.full_load import full_load as run_full_load
-    root = out_dir or run_dir(spark, "full_load")
-    return run_full_load(spark, _feed(spark, tables_dir), _wh(spark, tables_dir), f"{root}/run",
-                         f"{root}/warehouse", as_of, seed)
+    return run_full_load(spark, _feed(spark, tables_dir), _wh(spark, tables_dir),
+                         out_dir or run_dir(spark, "full_load"), as_of, seed, p, cap, k)
 
 
 UPDATE_EXAMPLE = ("wh_order_product", "order_product_id", "1", "quantity", "5")
@@ -378,7 +371,7 @@ def update_by_key(spark: SparkSession, tables_dir: str, table_name: str | None =
                         new_value)
     if result.table is not None and result.rows_changed:
         name = [n for n in (table_name, f"wh_{table_name}") if n in _wh_names()][0]
-        _versioned(spark, "update_by_key", name, result.table)
+        _stored(spark, tables_dir, name, result.table)
     return result.as_frame(spark)
 
 
@@ -396,7 +389,7 @@ def restricted_delete(spark: SparkSession, tables_dir: str, table_name: str = DE
     from shelfspark.plans.maintenance import restricted_delete as run_delete
     result = run_delete(_wh(spark, tables_dir), table_name, predicate)
     if result.deleted_rows:
-        _versioned(spark, "restricted_delete", table_name, result.table)
+        _stored(spark, tables_dir, table_name, result.table)
     return spark.createDataFrame([(result.chosen_rows, result.blocking_rows, result.deleted_rows)],
                                  "chosen_rows bigint, blocking_rows bigint, deleted_rows bigint")
 
@@ -404,14 +397,15 @@ def restricted_delete(spark: SparkSession, tables_dir: str, table_name: str = DE
 def validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all tables as one new version only if every declared rule holds."""
     from shelfspark.plans.maintenance import validated_publish as run_publish
-    published, violations, _ = run_publish(_wh(spark, tables_dir), run_dir(spark, "validated_publish"))
+    published, violations = run_publish(_wh(spark, tables_dir), run_dir(spark, "validated_publish"))
     return spark.createDataFrame([(published, violations)], "published boolean, violations bigint")
 
 
-def clustered_write(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
-    """Store the fact and large dimensions bucketed by their join keys."""
+def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact and large dimensions bucketed by their join keys, as tables of a new database."""
     from shelfspark.plans.maintenance import clustered_write as run_clustered
-    return run_clustered(_wh(spark, tables_dir), run_dir(spark, "clustered_write"), buckets)
+    folder = run_dir(spark, "clustered_write")
+    return run_clustered(_wh(spark, tables_dir), folder, f"clustered_{folder.rpartition('/')[2]}")
 
 
 # -- older load variants ----------------------------------------------------------------
@@ -423,8 +417,7 @@ def load_placeholder_dimensions(spark: SparkSession, tables_dir: str) -> DataFra
     wh["wh_country"] = load.empty_country(spark)
     after = legacy_load.load_placeholder_dimensions(_staging(spark, tables_dir), wh)
     root = run_dir(spark, "load_placeholder_dimensions")
-    written = {n: write_version(spark, root, n, df) for n, df in after.items()}
-    return legacy_load.added_rows(wh, written)
+    return legacy_load.added_rows(wh, write_warehouse(after, root))
 
 
 def load_order_per_record(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
@@ -432,13 +425,10 @@ def load_order_per_record(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """One order per staged row with one line carrying its real measures."""
     from shelfspark.plans import legacy_load
     wh = _wh(spark, tables_dir)
-    out = legacy_load.load_order_per_record(_staging(spark, tables_dir), wh["wh_customer"],
-                                            wh["wh_ship_mode"], wh["wh_order"], wh["wh_order_product"],
-                                            as_of, seed)
-    root = run_dir(spark, "load_order_per_record")
-    orders = write_version(spark, root, "wh_order", wh["wh_order"].unionByName(out["new_orders"]))
-    lines = write_version(spark, root, "wh_order_product",
-                          wh["wh_order_product"].unionByName(out["new_lines"]))
-    new_lines = lines.join(wh["wh_order_product"].select("order_product_id"), "order_product_id", "left_anti")
-    new_orders = orders.join(wh["wh_order"].select("order_id"), "order_id", "left_anti")
+    new_orders, new_lines = legacy_load.load_order_per_record(
+        _staging(spark, tables_dir), wh["wh_customer"], wh["wh_ship_mode"], wh["wh_product"], wh["wh_order"],
+        wh["wh_order_product"], as_of, seed)
+    database = open_warehouse(spark, tables_dir)
+    new_orders = append_rows(database, "wh_order", new_orders)
+    new_lines = append_rows(database, "wh_order_product", new_lines)
     return new_orders.join(new_lines.drop("order_product_id"), "order_id")

@@ -1,11 +1,10 @@
 """Key assignment for new rows: identity numbers and formatted text keys.
 
-New rows get numbers ``start + 1, start + 2, ...`` without gaps.  A global
-``row_number`` would pull every row into one task, so rows are spread over a
-fixed number of buckets by a hash of their key, numbered within each bucket in
-key order, and shifted by the running count of the buckets before them (a
-table of at most ``buckets`` rows, broadcast).  The result depends only on the
-rows' own values, so it is the same at any partitioning and on any retry.
+New rows get numbers ``start + 1, start + 2, ...`` without gaps, in the order of their key
+columns.  A global ``row_number`` would pull every row into one task.  Instead each task
+sorts one range of the keys and numbers it from zero, and the ranges before it are added
+from a table with one row per range.  The sorted rows are stored before they are counted,
+so a task that runs twice can't move a border between ranges.
 """
 
 from __future__ import annotations
@@ -14,30 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import formatted_key, key_number
+from shelfspark.session import written
 
-DEFAULT_BUCKETS = 256
+# monotonically_increasing_id holds the range above this many bits, and the row's place below.
+PLACE_BITS = 33
 
 
-def key_bucket(cols: list[str], buckets: int) -> Column:
-    """Bucket of a row: the first 8 hex digits of the MD5 of its key text, modulo ``buckets``."""
-    text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-    return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(buckets))
+def number_rows(df: DataFrame, key_cols: list[str], start: Column | int, out: str) -> DataFrame:
+    """Add ``out`` = start + 1.. in the order of ``key_cols``, the same at any partitioning.
 
-
-def number_rows(df: DataFrame, key_cols: list[str], start: Column | int, out: str,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out`` = start + 1.. to rows that are distinct on ``key_cols``."""
-    b = key_bucket(key_cols, buckets)
-    within = Window.partitionBy("_bucket").orderBy(*key_cols)
-    keyed = df.withColumn("_bucket", b)
-    numbered = keyed.withColumn("_rn", F.row_number().over(within))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    Rows with equal keys get different numbers in no fixed order.
+    """
+    ranged = df.repartitionByRange(*key_cols).sortWithinPartitions(*key_cols)
+    placed = written(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-                    .withColumn(out, (start_col + F.col("_off") + F.col("_rn")).cast("long"))
-                    .drop("_bucket", "_rn", "_off"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    # One row per shuffle partition at most.
+    return (placed.join(F.broadcast(offsets), "_range")
+                  .withColumn(out, (start_col + F.col("_off") + place + 1).cast("long"))
+                  .drop("_place", "_range", "_off"))
 
 
 def max_id(table: DataFrame, id_col: str) -> Column:
@@ -50,14 +48,13 @@ def max_key_number(table: DataFrame, key_col: str, prefix: str) -> Column:
     return table.select(F.coalesce(F.max(key_number(key_col, prefix)), F.lit(0)).cast("long")).scalar()
 
 
-def identity_keys(target: DataFrame, new_rows: DataFrame, id_col: str, key_cols: list[str],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def identity_keys(target: DataFrame, new_rows: DataFrame, id_col: str, key_cols: list[str]) -> DataFrame:
     """Give new rows increasing integer keys above the target's largest one."""
-    return number_rows(new_rows, key_cols, max_id(target, id_col), id_col, buckets)
+    return number_rows(new_rows, key_cols, max_id(target, id_col), id_col)
 
 
 def formatted_keys(target: DataFrame, new_rows: DataFrame, id_col: str, prefix: str,
-                   key_cols: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   key_cols: list[str]) -> DataFrame:
     """Give new rows text keys such as ``CUST-000001``, above the largest existing number."""
-    n = number_rows(new_rows, key_cols, max_key_number(target, id_col, prefix), "_num", buckets)
+    n = number_rows(new_rows, key_cols, max_key_number(target, id_col, prefix), "_num")
     return n.withColumn(id_col, formatted_key(prefix, "_num")).drop("_num")

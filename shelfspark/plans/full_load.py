@@ -7,10 +7,8 @@ run ends with the same warehouse as an uninterrupted one.  Written step
 outputs also cut the lineage between steps, so a lost executor only costs the
 current step's tasks.
 
-The new warehouse is published as one version, all tables together, by one
-append to the commit log of ``VersionedWarehouse`` naming the written step
-outputs; nothing is copied, and a restart after the commit does not commit
-again.
+The run's folder is the new warehouse, in the layout that every job reads.  It is
+handed over once all tables are written and audited; nothing is copied.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import model
 from shelfspark.plans import feed, load, quality
-from shelfspark.sources.versions import VersionedWarehouse, is_written
+from shelfspark.sources.warehouse import is_written, table_path
 
 METRICS = ("valid_records", "invalid_records", "orphan_products", "orphan_order_lines",
            "invalid_quantities", "duplicate_product_ids")
@@ -42,7 +40,7 @@ class LoadRun:
         self.set_asides: list[DataFrame] = []
 
     def path(self, step: str) -> str:
-        return f"{self.root}/{step}"
+        return table_path(self.root, step)
 
     def done(self, step: str) -> bool:
         return is_written(self.spark, self.path(step))
@@ -71,11 +69,15 @@ class LoadRun:
             self.step("set_aside", lambda: reduce(lambda a, b: a.unionByName(b), self.set_asides))
 
 
-def full_load(spark: SparkSession, feed_df: DataFrame, wh: dict[str, DataFrame], run_root: str,
-              warehouse_root: str, as_of: dt.date = load.DEFAULT_AS_OF,
-              seed: str = load.DEFAULT_SEED) -> DataFrame:
-    """Run every load step in order and publish; returns one row per metric."""
-    run = LoadRun(spark, run_root)
+def full_load(spark: SparkSession, feed_df: DataFrame, wh: dict[str, DataFrame], folder: str,
+              as_of: dt.date = load.DEFAULT_AS_OF, seed: str = load.DEFAULT_SEED, p: float = 0.2,
+              cap: int | None = 50, k: int = 3) -> DataFrame:
+    """Run every load step in order into ``folder``; returns one row per metric.
+
+    ``p``, ``cap`` and ``k`` are the share of order candidates kept, the most new orders
+    and the products drawn for every order.
+    """
+    run = LoadRun(spark, folder)
     if not run.done("import"):
         feed.import_feed(spark, feed_df, run.path("import"), mode="overwrite")
     written = feed.read_import(spark, run.path("import"))
@@ -104,28 +106,21 @@ def full_load(spark: SparkSession, feed_df: DataFrame, wh: dict[str, DataFrame],
 
     def orders_result():
         cand = load.order_candidates(customers, as_of)
-        new = load.generate_orders(cand, wh["wh_order"], ship_modes, seed)
+        new = load.generate_orders(cand, wh["wh_order"], ship_modes, seed, p, cap)
         return load.StepResult(wh["wh_order"].unionByName(new))
     orders = run.table_step("wh_order", orders_result)
 
-    def lines_result():
-        r = load.generate_order_lines(orders, products, wh["wh_order_product"], seed)
-        return load.StepResult(wh["wh_order_product"].unionByName(r.table), r.set_aside)
-    lines = run.table_step("generated_lines", lines_result)
-    lines = run.step("wh_order_product", lambda: load.backfill_actuals(staging, products, orders, lines))
+    new_lines = run.table_step("new_lines", lambda: load.generate_order_lines(
+        orders, products, wh["wh_order_product"], seed, k))
+    lines = wh["wh_order_product"].unionByName(new_lines)
+    # Measures that would break the margin rule stay out of the table and are reported.
+    fits = ~quality.margin_overflows()
+    run.set_asides.append(load.refused_actuals(staging.filter(~fits), products, orders, lines)
+                          .select(F.lit("wh_order_product").alias("step"), "row", "reason"))
+    lines = run.step("wh_order_product", lambda: load.backfill_actuals(staging.filter(fits), products, orders, lines))
     run.write_set_asides()
     audit = run.step("audit", lambda: quality.integrity_report(products, sub_categories, lines, orders))
 
-    # Publish: commit the written step outputs as one version, unless this run
-    # already committed them before a stop.
-    store = VersionedWarehouse(spark, warehouse_root)
-    paths = {n: run.path(n) for n in model.TABLES}
-    committed = store.commits()
-    already = committed is not None and committed.filter(
-        F.col("path") == paths["wh_order_product"]).limit(1).count() > 0
-    if not already:
-        store.commit(paths)
-
     metrics = counts.select(F.inline(F.array(
         F.struct(F.lit("valid_records").alias("metric"), F.col("valid").alias("value")),
         F.struct(F.lit("invalid_records").alias("metric"), F.col("invalid").alias("value")))))

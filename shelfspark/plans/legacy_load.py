@@ -3,10 +3,11 @@
 ``load_placeholder_dimensions`` names each state after its region alone, gives
 every state a ``Default City <state id>``, adds one ``Customer <segment
 id>-<city id>`` per segment and city without a cap, and resolves products by
-sub-category name only, so a name used in two categories yields a row for
-each.  ``load_order_per_record`` turns every staged row into its own order
-with seeded dates, ship mode and customer, and one line carrying the row's
-real quantity, sales and profit; ship dates are never before order dates.
+sub-category name only; a name used in two categories takes the smaller id, so
+every product code has one row.  ``load_order_per_record`` turns every staged row
+of a known product into its own order with seeded dates, ship mode and customer,
+and one line carrying the row's real quantity, sales and profit; ship dates are
+never before order dates.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from shelfspark import model
 from shelfspark.functions.columns import formatted_key, seeded_uniform
-from shelfspark.operators.changes import absent_rows
+from shelfspark.operators.changes import absent_rows, first_per_key
 from shelfspark.operators.keys import identity_keys, max_id, max_key_number, number_rows
 from shelfspark.plans import load
+from shelfspark.plans.quality import margin_overflows
 
 
 def load_placeholder_dimensions(staging: DataFrame, wh: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -54,8 +56,9 @@ def load_placeholder_dimensions(staging: DataFrame, wh: dict[str, DataFrame]) ->
                             "sub_category")
                       .filter(F.col("product_id").rlike(model.PRODUCT_CODE_PATTERN)
                               & (F.length("product_name") <= 255))
-                      .select("product_id", "product_name", "sub_category_id"))
-    new_products = absent_rows(wh["wh_product"], by_name, [("product_id", "product_id")])
+                      .join(wh["wh_product"].select("product_id"), "product_id", "left_anti"))
+    new_products = first_per_key(by_name, ["product_id"], ["feed_file", "line_no", "sub_category_id"], ["product_name"],
+                                 with_order=True).select(*model.PRODUCT.column_names)
     return {"wh_country": seeded["wh_country"], "wh_segment": seeded["wh_segment"],
             "wh_ship_mode": seeded["wh_ship_mode"], "wh_state": states, "wh_city": cities,
             "wh_customer": customers, "wh_product": wh["wh_product"].unionByName(new_products)}
@@ -73,16 +76,21 @@ def added_rows(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> Dat
     return out
 
 
-def load_order_per_record(staging: DataFrame, customers: DataFrame, ship_modes: DataFrame,
-                          orders: DataFrame, lines: DataFrame, as_of: dt.date, seed: str) -> dict[str, DataFrame]:
+def load_order_per_record(staging: DataFrame, customers: DataFrame, ship_modes: DataFrame, products: DataFrame,
+                          orders: DataFrame, lines: DataFrame, as_of: dt.date,
+                          seed: str) -> tuple[DataFrame, DataFrame]:
     """One new order and one line per staged row, numbered in product order.
 
+    Rows of unknown products, or without one of their measures, get none, as the order
+    line table refuses both.
+
     The customer of each order is drawn among the existing customer ids by
-    numbering them (bucketed, no global sort) and joining the drawn number, so
+    numbering them (no global sort) and joining the drawn number, so
     every order names a real customer.
     """
     keys = ["product_id", "feed_file", "line_no"]
-    rows = staging.select(*keys, "quantity", "sales", "profit").distinct()
+    rows = (staging.select(*keys, "quantity", "sales", "profit").dropna().distinct()
+            .where(~margin_overflows()).join(products.select("product_id"), "product_id", "left_semi"))
     start = max_key_number(orders, "order_id", model.ORDER_ID_PREFIX)
     rows = number_rows(rows, keys, start, "_num")
     ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
@@ -111,4 +119,4 @@ def load_order_per_record(staging: DataFrame, customers: DataFrame, ship_modes:
                              "quantity", "sales", "profit")
     new_lines = number_rows(new_lines, ["order_id", "product_id"], max_id(lines, "order_product_id"),
                             "order_product_id").select(*model.ORDER_PRODUCT.column_names)
-    return {"new_orders": new_orders, "new_lines": new_lines}
+    return new_orders, new_lines

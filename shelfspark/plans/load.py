@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from shelfspark import model
 from shelfspark.functions.columns import formatted_key, seeded_uniform
 from shelfspark.operators.changes import absent_rows, first_per_key
-from shelfspark.operators.keys import (DEFAULT_BUCKETS, formatted_keys, identity_keys, max_id,
-                                       max_key_number, number_rows)
+from shelfspark.operators.keys import formatted_keys, identity_keys, max_id, max_key_number, number_rows
 from shelfspark.operators.sampling import draw_values
 from shelfspark.plans.quality import margin_overflows
+from shelfspark.session import written
 
 DEFAULT_SEED = "42"
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -49,23 +49,22 @@ def _set_aside(rows: DataFrame, reason: str) -> DataFrame:
 
 
 def _name_dimension(staging: DataFrame, target: DataFrame, staged_col: str, id_col: str,
-                    name_col: str, max_len: int, buckets: int) -> StepResult:
+                    name_col: str, max_len: int) -> StepResult:
     values = staging.select(F.col(staged_col).alias(name_col))
     long_rows = values.filter(_too_long(name_col, max_len)).distinct()
     new = absent_rows(target, values.filter(~_too_long(name_col, max_len)), [(name_col, name_col)])
-    new = identity_keys(target, new, id_col, [name_col], buckets).select(id_col, name_col)
+    new = identity_keys(target, new, id_col, [name_col]).select(id_col, name_col)
     return StepResult(target.unionByName(new), _set_aside(long_rows, f"{name_col} longer than {max_len}"))
 
 
-def load_region(staging: DataFrame, regions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> StepResult:
+def load_region(staging: DataFrame, regions: DataFrame) -> StepResult:
     """Regions named by staged rows that the table lacks, added with new ids."""
-    return _name_dimension(staging, regions, "region", "region_id", "region_name", 50, buckets)
+    return _name_dimension(staging, regions, "region", "region_id", "region_name", 50)
 
 
-def load_category(staging: DataFrame, categories: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> StepResult:
+def load_category(staging: DataFrame, categories: DataFrame) -> StepResult:
     """Categories named by staged rows that the table lacks, added with new ids."""
-    return _name_dimension(staging, categories, "category", "category_id", "category_name", 50, buckets)
+    return _name_dimension(staging, categories, "category", "category_id", "category_name", 50)
 
 
 def seed_rows(spark, names: tuple[str, ...]) -> DataFrame:
@@ -111,8 +110,7 @@ def seed_dimension_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def load_sub_category(staging: DataFrame, categories: DataFrame, sub_categories: DataFrame,
-                      buckets: int = DEFAULT_BUCKETS) -> StepResult:
+def load_sub_category(staging: DataFrame, categories: DataFrame, sub_categories: DataFrame) -> StepResult:
     """Staged sub-categories under their resolved category; one name may sit in two categories."""
     resolved = (staging.select("sub_category", "category")
                        .join(categories.select("category_id", F.col("category_name").alias("category")),
@@ -121,8 +119,7 @@ def load_sub_category(staging: DataFrame, categories: DataFrame, sub_categories:
     long_rows = resolved.filter(_too_long("sub_category_name", 50)).distinct()
     new = absent_rows(sub_categories, resolved.filter(~_too_long("sub_category_name", 50)),
                       [("sub_category_name", "sub_category_name"), ("category_id", "category_id")])
-    new = identity_keys(sub_categories, new, "sub_category_id", ["sub_category_name", "category_id"],
-                        buckets).select("sub_category_id", "sub_category_name", "category_id")
+    new = identity_keys(sub_categories, new, "sub_category_id", ["sub_category_name", "category_id"]).select("sub_category_id", "sub_category_name", "category_id")
     return StepResult(sub_categories.unionByName(new),
                       _set_aside(long_rows, "sub_category_name longer than 50"))
 
@@ -132,8 +129,7 @@ def _country_id(countries: DataFrame):
                      .select(F.min("country_id")).scalar())
 
 
-def load_state(staging: DataFrame, regions: DataFrame, countries: DataFrame, states: DataFrame,
-               buckets: int = DEFAULT_BUCKETS) -> StepResult:
+def load_state(staging: DataFrame, regions: DataFrame, countries: DataFrame, states: DataFrame) -> StepResult:
     """One stand-in state per staged region, named '<region> State', in the seeded country."""
     cand = (staging.select(F.col("region").alias("region_name")).distinct()
                    .join(regions.select("region_id", "region_name"), "region_name")
@@ -145,59 +141,66 @@ def load_state(staging: DataFrame, regions: DataFrame, countries: DataFrame, sta
     cand = (cand.filter(~_too_long("state_name", 50))
                 .groupBy("state_name", "country_id").agg(F.min("region_id").alias("region_id")))
     new = absent_rows(states, cand, [("state_name", "state_name"), ("country_id", "country_id")])
-    new = identity_keys(states, new, "state_id", ["state_name", "country_id"], buckets)
+    new = identity_keys(states, new, "state_id", ["state_name", "country_id"])
     return StepResult(states.unionByName(new.select(*states.columns)),
                       _set_aside(long_rows, "state_name longer than 50"))
 
 
-def load_city(states: DataFrame, cities: DataFrame, buckets: int = DEFAULT_BUCKETS) -> StepResult:
+def load_city(states: DataFrame, cities: DataFrame) -> StepResult:
     """One stand-in city per state, named '<state> City', wherever it is missing."""
     cand = states.select(F.concat(F.col("state_name"), F.lit(" City")).alias("city_name"), "state_id")
     long_rows = cand.filter(_too_long("city_name", 100))
     new = absent_rows(cities, cand.filter(~_too_long("city_name", 100)),
                       [("city_name", "city_name"), ("state_id", "state_id")])
-    new = identity_keys(cities, new, "city_id", ["city_name", "state_id"], buckets)
+    new = identity_keys(cities, new, "city_id", ["city_name", "state_id"])
     return StepResult(cities.unionByName(new.select(*cities.columns)),
                       _set_aside(long_rows, "city_name longer than 100"))
 
 
-PAIRING_PARTS = 64
+def representatives(segments: DataFrame, cities: DataFrame, name_rule: str = "from") -> DataFrame:
+    """Each city with its possible customers, one per segment, as an array.
 
+    The segments are the few customer groups of the business, so they travel with each
+    city and the cities are neither shuffled nor copied.
+    """
+    groups = segments.select(F.sort_array(F.collect_set(F.struct("segment_id", "segment_name")))).scalar()
 
-def segment_city_pairs(segments: DataFrame, cities: DataFrame, name_rule: str = "from") -> DataFrame:
-    """Every segment paired with every city, as candidate customers.
+    def customer(segment):
+        if name_rule == "from":
+            name = F.concat(F.lit("Customer from "), F.col("city_name"), F.lit(" - "), segment["segment_name"])
+        else:
+            name = F.concat(F.lit("Customer "), segment["segment_id"].cast("string"), F.lit("-"),
+                            F.col("city_id").cast("string"))
+        return F.struct(name.alias("customer_name"), segment["segment_id"].alias("segment_id"))
 
-    Cities are dealt into parts and each part meets its own copy of the segments,
-    so the pairing is spread over tasks however long either table is.
-    """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PAIRING_PARTS - 1)))
-    seg = segments.select(F.struct("segment_id", "segment_name").alias("s"), parts.alias("_part"))
-    dealt = cities.select("city_id", "city_name",
-                          F.pmod(F.xxhash64("city_id", "city_name"), F.lit(PAIRING_PARTS)).cast("int").alias("_part"))
-    pairs = dealt.join(seg, "_part")
-    if name_rule == "from":
-        name = F.concat(F.lit("Customer from "), F.col("city_name"), F.lit(" - "), F.col("s.segment_name"))
-    else:
-        name = F.concat(F.lit("Customer "), F.col("s.segment_id").cast("string"), F.lit("-"),
-                        F.col("city_id").cast("string"))
-    return pairs.select(name.alias("customer_name"), F.col("s.segment_id").alias("segment_id"),
-                        "city_id")
+    return (cities.where("city_id IS NOT NULL AND city_name IS NOT NULL").select("city_id", "city_name", groups.alias("_groups"))
+            .select("city_id", F.transform("_groups", customer).alias("possible")))
 
 
 def load_customer(segments: DataFrame, cities: DataFrame, customers: DataFrame, cap: int | None = 20,
-                  buckets: int = DEFAULT_BUCKETS, name_rule: str = "from") -> StepResult:
-    """Representative customers, one per segment and city, at most ``cap`` new ones."""
-    cand = segment_city_pairs(segments, cities, name_rule)
-    long_rows = cand.filter(_too_long("customer_name", 100))
-    new = absent_rows(customers, cand.filter(~_too_long("customer_name", 100)),
-                      [("customer_name", "customer_name"), ("segment_id", "segment_id"),
-                       ("city_id", "city_id")])
+                  name_rule: str = "from") -> StepResult:
+    """Representative customers, one per segment and city, at most ``cap`` new ones.
+
+    Existing ones are taken off each city's array, so a cap only ever expands the first
+    ``cap`` cities that lack a customer.
+    """
+    possible = representatives(segments, cities, name_rule)
+    fits = F.filter("possible", lambda c: F.length(c["customer_name"]) <= 100)
+    existing = (customers.where(F.col("customer_name").startswith("Customer "))
+                .groupBy("city_id").agg(F.collect_set(F.struct("customer_name", "segment_id")).alias("existing")))
+    missing = possible.select("city_id", fits.alias("possible")).join(existing, "city_id", "left").select(
+        "city_id", F.when(F.col("existing").isNull(), F.col("possible"))
+        .otherwise(F.array_except("possible", "existing")).alias("missing")).where(F.size("missing") > 0)
+    if cap is not None:
+        missing = missing.orderBy("city_id").limit(cap)
+    new = missing.select("city_id", F.inline("missing")).distinct()
+    order = ["city_id", "segment_id", "customer_name"]
     if cap is not None:
-        new = new.orderBy("city_id", "segment_id", "customer_name").limit(cap)
-    new = formatted_keys(customers, new, "customer_id", model.CUSTOMER_ID_PREFIX,
-                         ["city_id", "segment_id", "customer_name"], buckets)
+        new = new.orderBy(*order).limit(cap)
+    new = formatted_keys(customers, new, "customer_id", model.CUSTOMER_ID_PREFIX, order)
+    too_long = possible.select("city_id", F.inline(F.filter("possible", lambda c: F.length(c["customer_name"]) > 100)))
     return StepResult(customers.unionByName(new.select(*customers.columns)),
-                      _set_aside(long_rows, "customer_name longer than 100"))
+                      _set_aside(too_long, "customer_name longer than 100"))
 
 
 def resolve_products(staging: DataFrame, categories: DataFrame, sub_categories: DataFrame) -> DataFrame:
@@ -240,7 +243,7 @@ def order_candidates(customers: DataFrame, as_of: dt.date, first_customers: int
 
 
 def generate_orders(candidates: DataFrame, orders: DataFrame, ship_modes: DataFrame, seed: str,
-                    p: float = 0.2, cap: int | None = 50, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    p: float = 0.2, cap: int | None = 50) -> DataFrame:
     """A seeded sample of candidates as new orders, ids continuing the ORD- numbers."""
     keep = seeded_uniform(seed, F.lit("order"), "order_date", "customer_id") < F.lit(p)
     kept = candidates.filter(keep)
@@ -250,11 +253,7 @@ def generate_orders(candidates: DataFrame, orders: DataFrame, ship_modes: DataFr
     start = max_key_number(orders, "order_id", model.ORDER_ID_PREFIX)
     if cap is not None:
         kept = kept.orderBy("order_date", "customer_id").limit(cap)
-        # At most ``cap`` rows reach this window.
-        rn = F.row_number().over(Window.orderBy("order_date", "customer_id"))
-        kept = kept.withColumn("_num", start + rn)
-    else:
-        kept = number_rows(kept, ["order_date", "customer_id"], start, "_num", buckets)
+    kept = number_rows(kept, ["order_date", "customer_id"], start, "_num")
     mode = draw_values(ship_modes, "ship_mode_id", seed, "ship_mode", 1)
     days = F.floor(seeded_uniform(seed, F.lit("ship"), "order_date", "customer_id") * 5).cast("int") + 1
     return kept.select(
@@ -273,12 +272,13 @@ def _draw_int(seed: str, salt: str, *keys: str):
 
 
 def generate_order_lines(orders: DataFrame, products: DataFrame, lines: DataFrame, seed: str,
-                         k: int = 3, buckets: int = DEFAULT_BUCKETS) -> StepResult:
+                         k: int = 3) -> StepResult:
     """Lines for k drawn products on every order, with seeded quantity, sales and profit.
 
     quantity = max(1, floor(5u)); sales = 1000u and profit = 200u - 50, each
     rounded half away from zero to cents, computed in integers so the result
-    is exact.  Pairs already present are skipped and margin overflows set aside.
+    is exact.  Pairs already present are skipped and margin overflows set aside.  The drawn
+    lines are stored once, since both results are taken from them.
     """
     drawn = draw_values(products, "product_id", seed, "product", k)
     pairs = orders.select("order_id").distinct().select("order_id", F.explode(drawn).alias("product_id"))
@@ -298,43 +298,45 @@ def generate_order_lines(orders: DataFrame, products: DataFrame, lines: DataFram
         (sales_cents.cast(cents) / 100).cast(money).alias("sales"),
         (profit_cents.cast(cents) / 100).cast(money).alias("profit"),
     )
+    new = written(new, "drawn-lines")
     overflow = margin_overflows()
     set_aside = new.filter(overflow)
-    new = identity_keys(lines, new.filter(~overflow), "order_product_id", ["order_id", "product_id"],
-                        buckets)
+    new = identity_keys(lines, new.filter(~overflow), "order_product_id", ["order_id", "product_id"])
     return StepResult(new.select(*model.ORDER_PRODUCT.column_names),
                       _set_aside(set_aside, "stored margin overflows decimal(5,2)"))
 
 
+def _first_order_actuals(staging: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Complete staged measures for the products on the lines of the first order by id."""
+    first_lines = lines.filter(F.col("order_id") == orders.select(F.min("order_id")).scalar())
+    return (staging.dropna(subset=["quantity", "sales", "profit"])
+            .join(first_lines.select("product_id"), "product_id", "left_semi")
+            .join(products.select("product_id"), "product_id", "left_semi")
+            .select("product_id", "quantity", "sales", "profit"))
+
+
+def refused_actuals(refused: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of staged rows that may not be stored, those the first order's lines would have taken, with the reason."""
+    return _set_aside(_first_order_actuals(refused, products, orders, lines).distinct(),
+                      "stored margin overflows decimal(5,2)")
+
+
 def backfill_actuals(staging: DataFrame, products: DataFrame, orders: DataFrame,
                      lines: DataFrame) -> DataFrame:
     """Staged measures copied onto the lines of the first order by id; nothing else changes.
 
-    Staged measures whose profit margin would not fit its column are left out.
     Only the first order's lines are joined with the staged tuples; every other
     line passes through untouched, so the fact is never shuffled for the update.
     """
     first_order = orders.select(F.min("order_id")).scalar()
-    is_first = F.col("order_id") == first_order
-    target = lines.filter(F.coalesce(is_first, F.lit(False)))
-    rest = lines.filter(~F.coalesce(is_first, F.lit(False)))
-    tuples = (staging.filter(F.col("quantity").isNotNull() & F.col("sales").isNotNull()
-                             & F.col("profit").isNotNull())
-                     .filter(~margin_overflows())
-                     .join(target.select("product_id"), "product_id", "left_semi")
-                     .join(products.select("product_id"), "product_id", "left_semi")
-                     .select("product_id", "quantity", "sales", "profit"))
-    source = (tuples.groupBy("product_id")
-                    .agg(F.min(F.struct("quantity", "sales", "profit")).alias("m"))
-                    .select("product_id", F.col("m.quantity").alias("new_quantity"),
-                            F.col("m.sales").alias("new_sales"), F.col("m.profit").alias("new_profit")))
-    updated = target.join(source, "product_id", "left").select(
+    is_first = F.coalesce(F.col("order_id") == first_order, F.lit(False))
+    source = (_first_order_actuals(staging, products, orders, lines).groupBy("product_id")
+              .agg(F.min(F.struct("quantity", "sales", "profit")).alias("_new")))
+    updated = lines.filter(is_first).join(source, "product_id", "left").select(
         "order_product_id", "order_id", "product_id",
-        F.coalesce("new_quantity", "quantity").alias("quantity"),
-        F.when(F.col("new_sales").isNotNull(), F.col("new_sales")).otherwise(F.col("sales")).alias("sales"),
-        F.when(F.col("new_sales").isNotNull(), F.col("new_profit")).otherwise(F.col("profit")).alias("profit"),
-    )
-    return rest.unionByName(updated)
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).cast(lines.schema[c].dataType).alias(c)
+          for c in ("quantity", "sales", "profit")])
+    return lines.filter(~is_first).unionByName(updated)
 
 
 def fill_order_defaults(rows: DataFrame, as_of: dt.date) -> DataFrame:

@@ -175,6 +175,15 @@ def row_rules(t: model.Table) -> list[tuple[str, Column]]:
     return rules
 
 
+def storage_rules(t: model.Table) -> list[tuple[str, Column]]:
+    """The row rules and what the columns' types demand: text that fits, and a margin that fits."""
+    rules = row_rules(t) + [(f"length:{c.name}", F.coalesce(F.length(c.name) > c.max_length, F.lit(False)))
+                            for c in t.columns if c.max_length]
+    if t.name == "wh_order_product":
+        rules.append(("margin", margin_overflows()))
+    return rules
+
+
 def _row_rule_counts(df: DataFrame, t: model.Table) -> DataFrame:
     rules = row_rules(t)
     counts = df.agg(F.array(*[F.struct(F.lit(n).alias("rule"), F.count_if(c).alias("violations"))
@@ -219,12 +228,9 @@ def constraint_report(wh: Warehouse) -> DataFrame:
 
 
 def violation_total(wh: Warehouse) -> DataFrame:
-    """Total number of rows the nine rule checks return, as one row."""
-    checks = [check_not_null(wh), check_primary_key(wh), check_unique(wh), check_foreign_key(wh),
-              check_nonblank(wh), check_allowed_values(wh["wh_ship_mode"]),
-              check_pattern(wh["wh_product"]), check_date_order(wh["wh_order"]),
-              check_numeric_range(wh["wh_order_product"])]
-    counts = [c.agg(F.count(F.lit(1)).alias("n")) for c in checks]
+    """Total number of rows the nine rule checks return, as one row; row rules take one scan per table."""
+    counts = [_row_rule_counts(wh[t.name], t).select(F.col("violations").alias("n")) for t in _tables(wh)]
+    counts += [c.agg(F.count(F.lit(1)).alias("n")) for c in (check_primary_key(wh), check_unique(wh), check_foreign_key(wh))]
     return _union(counts).agg(F.sum("n").cast("bigint").alias("violations"))
 
 

@@ -1,4 +1,8 @@
-"""Reading the warehouse tables and the flat sales feed with declared schemas."""
+"""Reading and writing the warehouse tables and the flat sales feed with declared schemas.
+
+A warehouse is either a folder with one Parquet dataset per table, or a database of the
+Spark catalog with one view per table (``sources/catalog.py``).  Every job takes either.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_database(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether ``tables_dir`` names a database of the catalog instead of a folder."""
+    return tables_dir.isidentifier() and spark.catalog.databaseExists(tables_dir)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored warehouse table, under its declared schema (never inferred)."""
+    if is_database(spark, tables_dir):
+        return spark.table(f"{tables_dir}.{name}")
     return spark.read.schema(model.TABLES[name].schema).parquet(table_path(tables_dir, name))
 
 
@@ -34,6 +45,23 @@ def read_warehouse(spark: SparkSession, tables_dir: str,
     return wh
 
 
+def write_table(folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one table into a folder that has none of that name yet, and read it back."""
+    df.write.parquet(table_path(folder, name))
+    return df.sparkSession.read.schema(df.schema).parquet(table_path(folder, name))
+
+
+def write_warehouse(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write all tables of a new warehouse; hand the fresh folder on only once this returns."""
+    return {name: write_table(folder, name, df) for name, df in tables.items()}
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset was written to its end, by the marker that Spark leaves there."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The flat sales feed as delivered, under its declared schema."""
     return spark.read.schema(model.FEED_SCHEMA).parquet(path)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfspark.plans import load, maintenance
 from shelfspark.plans import full_load as full
 from shelfspark.plans import feed
-from shelfspark.sources.versions import VersionedWarehouse
 from shelfspark.sources.warehouse import feed_path, read_feed, read_warehouse
 
 
@@ -82,21 +81,19 @@ def test_dimension_steps_are_idempotent(spark, wh, odd_dir):
 def _load(spark, odd_dir, root, wh_tables=None):
     return {r["metric"]: r["value"] for r in full.full_load(
         spark, read_feed(spark, feed_path(odd_dir)), wh_tables or read_warehouse(spark, odd_dir),
-        f"{root}/run", f"{root}/warehouse").collect()}
+        root).collect()}
 
 
 def test_full_load_laws(spark, odd_dir, scratch_dir):
     metrics = _load(spark, odd_dir, scratch_dir)
     assert metrics["valid_records"] + metrics["invalid_records"] == read_feed(spark, feed_path(odd_dir)).count()
-    store = VersionedWarehouse(spark, f"{scratch_dir}/warehouse")
-    first = {n: store.read(n) for n in ("wh_region", "wh_category", "wh_sub_category", "wh_product")}
+    loaded = read_warehouse(spark, scratch_dir)
     # A second run of the same feed over the new warehouse adds no dimension or product rows.
-    loaded = {n: store.read(n) for n in store.paths()}
-    second = f"{scratch_dir}/again"
+    second = f"{scratch_dir}-again"
     _load(spark, odd_dir, second, loaded)
-    again = VersionedWarehouse(spark, f"{second}/warehouse")
-    for n, df in first.items():
-        assert again.read(n).count() == df.count(), n
+    again = read_warehouse(spark, second)
+    for n in ("wh_region", "wh_category", "wh_sub_category", "wh_product"):
+        assert again[n].count() == loaded[n].count(), n
 
 
 def test_full_load_restart_equals_uninterrupted(spark, odd_dir, scratch_dir, monkeypatch):
@@ -112,8 +109,7 @@ def test_full_load_restart_equals_uninterrupted(spark, odd_dir, scratch_dir, mon
         _load(spark, odd_dir, stopped)
     monkeypatch.setattr(load, "generate_order_lines", real)
     _load(spark, odd_dir, stopped)
-    a, b = VersionedWarehouse(spark, f"{straight}/warehouse"), VersionedWarehouse(spark, f"{stopped}/warehouse")
-    assert b.current_version() == 1
-    for n in a.paths():
-        x, y = a.read(n), b.read(n)
+    a, b = read_warehouse(spark, straight), read_warehouse(spark, stopped)
+    for n in a:
+        x, y = a[n], b[n]
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, n

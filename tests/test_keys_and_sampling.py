@@ -6,12 +6,12 @@ from shelfspark.operators.keys import number_rows
 from shelfspark.operators.sampling import bernoulli_sample
 
 
-def test_number_rows_dense_and_partition_free(spark):
-    df = spark.range(0, 5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"))
-    a = {r["key"]: r["n"] for r in number_rows(df, ["key"], 100, "n", buckets=16).collect()}
-    b = {r["key"]: r["n"] for r in number_rows(df.repartition(7), ["key"], 100, "n", buckets=16).collect()}
-    assert a == b
-    assert sorted(a.values()) == list(range(101, 5101))
+def test_numbers_follow_the_keys_at_any_partitioning(spark):
+    df = spark.range(0, 5000).select((F.col("id") % 50).alias("a"), F.concat(F.lit("k"), F.col("id").cast("string")).alias("b"))
+    expected = {r["b"]: 101 + i for i, r in enumerate(sorted(df.collect()))}
+    for rows in (df, df.repartition(7), df.coalesce(1)):
+        assert {r["b"]: r["n"] for r in number_rows(rows, ["a", "b"], 100, "n").collect()} == expected
+    assert number_rows(df.limit(0), ["a", "b"], 100, "n").count() == 0
 
 
 def test_bernoulli_sample_laws(spark):
