@@ -16,11 +16,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import model
 from shelfspark.operators.sampling import bernoulli_sample as _bernoulli
-from shelfspark.plans import analytics, feed, load, quality, summaries
+from shelfspark.plans import analytics, behaviour, cleanup, feed, load, quality, redelivery, summaries
 from shelfspark.session import run_dir
 from shelfspark.sources.catalog import append_rows, open_warehouse, replace_table
-from shelfspark.sources.warehouse import feed_path, read_feed, read_table, read_warehouse, write_table, write_warehouse
+from shelfspark.sources.warehouse import (feed_path, read_feed, read_table, read_warehouse, table_path, write_table,
+                                          write_warehouse)
 
 SEED = load.DEFAULT_SEED
 AS_OF = load.DEFAULT_AS_OF
@@ -139,6 +141,22 @@ def shipping_time_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            _t(spark, tables_dir, "wh_ship_mode"))
 
 
+def category_margin_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.category_margin_trend(_view(spark, tables_dir))
+
+
+def customer_region_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_region_mix(_wh(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.products_bought_together(_t(spark, tables_dir, "wh_order_product"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_retention(_t(spark, tables_dir, "wh_order"))
+
+
 # -- the feed -------------------------------------------------------------------
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +204,20 @@ def feed_catalog_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _t(spark, tables_dir, "wh_category"))
 
 
+def _redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(model.REDELIVERY_SCHEMA).parquet(table_path(tables_dir, "feed_redelivery"))
+
+
+def apply_feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed after all re-deliveries, written as a new feed table."""
+    lines = redelivery.apply_redeliveries(_feed(spark, tables_dir), _redelivery(spark, tables_dir))
+    return write_table(run_dir(spark, "apply_feed_redeliveries"), "sales_feed", lines)
+
+
+def feed_redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return redelivery.redelivery_changes(_feed(spark, tables_dir), _redelivery(spark, tables_dir))
+
+
 # -- declared rules ---------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,18 +398,25 @@ def update_by_key(spark: SparkSession, tables_dir: str, table_name: str | None =
                   column_to_update: str | None = UPDATE_EXAMPLE[3],
                   new_value: str | None = UPDATE_EXAMPLE[4]) -> DataFrame:
     """Set one column of a table by key; writes the changed table as a new version."""
-    from shelfspark.plans.maintenance import update_by_key as run_update
+    from shelfspark.plans.maintenance import resolve_table, update_by_key as run_update
     result = run_update(_wh(spark, tables_dir), table_name, key_column, key_value, column_to_update,
                         new_value)
     if result.table is not None and result.rows_changed:
-        name = [n for n in (table_name, f"wh_{table_name}") if n in _wh_names()][0]
-        _stored(spark, tables_dir, name, result.table)
+        _stored(spark, tables_dir, resolve_table(table_name), result.table)
     return result.as_frame(spark)
 
 
-def _wh_names():
-    from shelfspark import model
-    return set(model.TABLES)
+def territory_reassignment(spark: SparkSession, tables_dir: str, state_id: int = 1, region_id: int = 2) -> DataFrame:
+    """Move a state to another region in the stored warehouse; each region's sales before and after."""
+    database = open_warehouse(spark, tables_dir)
+    before = sales_by_region(spark, database)
+    update_by_key(spark, database, "wh_state", "state_id", str(state_id), "region_id", str(region_id))
+    return analytics.totals_before_and_after(before, sales_by_region(spark, database))
+
+
+def warehouse_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a warehouse that keeps every declared rule; returns the rows set aside, with reasons."""
+    return cleanup.clean_warehouse(_wh(spark, tables_dir), run_dir(spark, "warehouse_cleanup"))[1]
 
 
 DELETE_EXAMPLE = ("wh_order", "ship_date < order_date")

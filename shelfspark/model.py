@@ -242,3 +242,14 @@ FEED_SCHEMA = T.StructType(
     ]
     + FEED_BUSINESS_SCHEMA.fields
 )
+
+# Feed lines that were delivered again.
+REDELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("delivery_no", T.LongType(), True),
+        T.StructField("delivered_at", T.TimestampNTZType(), True),
+    ]
+    + FEED_BUSINESS_SCHEMA.fields
+)

@@ -43,6 +43,16 @@ def open_warehouse(spark: SparkSession, tables_dir: str,
     return database
 
 
+def new_warehouse(spark: SparkSession) -> str:
+    """A database with all tables of the warehouse, the country's included, and no rows."""
+    database = f"warehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for name, table in model.TABLES.items():
+        columns = ", ".join(f"CAST(NULL AS {c.dtype.simpleString()}) AS {c.name}" for c in table.columns)
+        _define(spark, database, name, f"SELECT {columns} WHERE false")
+    return database
+
+
 def replace_table(database: str, name: str, df: DataFrame) -> DataFrame:
     """Store the table's new content; returns the rows written."""
     folder = run_dir(df.sparkSession, database)

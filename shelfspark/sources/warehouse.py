@@ -37,11 +37,12 @@ def seed_country(spark: SparkSession) -> DataFrame:
 
 def read_warehouse(spark: SparkSession, tables_dir: str,
                    names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
-    """Mapping of table name to DataFrame; the country is the seeded one."""
+    """Mapping of table name to DataFrame; a warehouse that stores no country has the seeded one."""
     wanted = names or model.STORED_TABLES + ("wh_country",)
     wh = {}
     for name in wanted:
-        wh[name] = seed_country(spark) if name == "wh_country" else read_table(spark, tables_dir, name)
+        stored = name != "wh_country" or (is_database(spark, tables_dir) and spark.catalog.tableExists(f"{tables_dir}.{name}"))
+        wh[name] = read_table(spark, tables_dir, name) if stored else seed_country(spark)
     return wh
 
 

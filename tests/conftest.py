@@ -22,7 +22,7 @@ def spark():
     extra = {}
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = build_session(master="local[4]", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": scratch, **extra})
+                      extra={"spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse", **extra})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
