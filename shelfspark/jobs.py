@@ -21,8 +21,8 @@ from shelfspark.operators.sampling import bernoulli_sample as _bernoulli
 from shelfspark.plans import analytics, behaviour, cleanup, feed, load, quality, redelivery, summaries
 from shelfspark.session import run_dir
 from shelfspark.sources.catalog import append_rows, open_warehouse, replace_table
-from shelfspark.sources.warehouse import (feed_path, read_feed, read_table, read_warehouse, table_path, write_table,
-                                          write_warehouse)
+from shelfspark.sources.warehouse import (feed_path, is_database, read_feed, read_table, read_warehouse, table_path,
+                                          write_table, write_warehouse)
 
 SEED = load.DEFAULT_SEED
 AS_OF = load.DEFAULT_AS_OF
@@ -37,6 +37,8 @@ def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    if is_database(spark, tables_dir):
+        return spark.table(f"{tables_dir}.sales_feed")
     return read_feed(spark, feed_path(tables_dir))
 
 

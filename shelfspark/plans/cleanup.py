@@ -39,6 +39,12 @@ def _with_reason(rows: DataFrame, table: model.Table, kept: dict[str, DataFrame]
     return marked.select(*table.column_names, F.coalesce("_reason", F.when(orphan, "parent")).alias("_reason"))
 
 
+def _has_repeats(rows: DataFrame, table: model.Table) -> bool:
+    """Whether two rows share a primary or unique key; only keys are read."""
+    repeated = [rows.groupBy(*key).count().where("count > 1").select("count") for key in [(table.key,), *table.unique]]
+    return not reduce(lambda a, b: a.unionByName(b), repeated).isEmpty()
+
+
 def _repeats(rows: DataFrame, table: model.Table) -> DataFrame:
     """Rows that share a key with a smaller one, each with ``_copies``, how many equal rows have to go.
 
@@ -84,14 +90,14 @@ def clean_warehouse(wh: dict[str, DataFrame], folder: str) -> tuple[dict[str, Da
         # Read several times below; the joins with the parents run once.
         judged = written(_with_reason(wh[table.name], table, kept), f"judged-{table.name}")
         left = judged.where("_reason IS NULL").drop("_reason")
-        repeats = written(_repeats(left, table), f"repeats-{table.name}")
-        if repeats.isEmpty():
-            kept[table.name] = write_table(folder, table.name, left)
-        else:
-            kept[table.name] = write_table(folder, table.name, _without(left, repeats, table))
-        copies = repeats.select(table.key, F.explode(F.array_repeat(F.lit("repeat"), F.col("_copies").cast("int"))).alias("_reason"))
-        aside.append(judged.where("_reason IS NOT NULL").select(table.key, "_reason").unionByName(copies)
-                     .select(F.lit(table.name).alias("table_name"), as_text(table.key).alias("row_key"),
-                             F.col("_reason").alias("reason")))
+        gone = judged.where("_reason IS NOT NULL").select(table.key, "_reason")
+        if _has_repeats(left, table):
+            repeats = written(_repeats(left, table), f"repeats-{table.name}")
+            left = _without(left, repeats, table)
+            copies = F.explode(F.array_repeat(F.lit("repeat"), F.col("_copies").cast("int")))
+            gone = gone.unionByName(repeats.select(table.key, copies.alias("_reason")))
+        kept[table.name] = write_table(folder, table.name, left)
+        aside.append(gone.select(F.lit(table.name).alias("table_name"), as_text(table.key).alias("row_key"),
+                                 F.col("_reason").alias("reason")))
     reduce(lambda a, b: a.unionByName(b), aside).write.parquet(f"{folder}/set_aside")
     return kept, spark.read.schema(REASONS).parquet(f"{folder}/set_aside")

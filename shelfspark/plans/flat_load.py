@@ -52,9 +52,12 @@ def load_flat_orders(flat: DataFrame, database: str) -> dict[str, int]:
         others = [c for c in table.column_names if c in candidates.columns and c not in key]
         new = candidates.join(stored.select(*key), key, "left_anti")
         new = first_per_key(new, key, [], others) if others else new.select(*key).distinct()
-        if table.identity:
-            new = identity_keys(stored, new, table.key, key)
-        added[name] = append_rows(database, name, new.select(*table.column_names)).count()
+        new = written(new, f"new-{name}")
+        added[name] = new.count()
+        if added[name]:
+            if table.identity:
+                new = identity_keys(stored, new, table.key, key)
+            append_rows(database, name, new.select(*table.column_names))
         return spark.table(f"{database}.{name}")
 
     # Places and kinds of goods are few; they are taken off the lines once.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import model
 from shelfspark.session import run_dir
-from shelfspark.sources.warehouse import is_database, table_path, write_table
+from shelfspark.sources.warehouse import exists, feed_path, is_database, table_path, write_table
 
 
 def _rows_at(path: str, name: str) -> str:
@@ -28,18 +28,20 @@ def _define(spark: SparkSession, database: str, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
-def open_warehouse(spark: SparkSession, tables_dir: str,
-                   names: tuple[str, ...] = model.STORED_TABLES) -> str:
+def open_warehouse(spark: SparkSession, tables_dir: str) -> str:
     """The database for the tables of a folder; a database is returned as it is.
 
-    The folder is only read.  Later changes belong to the database.
+    The folder is only read.  Later changes belong to the database.  The sales feed comes
+    along if the folder has one.
     """
     if is_database(spark, tables_dir):
         return tables_dir
     database = f"warehouse_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")
-    for name in names:
+    for name in model.STORED_TABLES:
         _define(spark, database, name, _rows_at(table_path(tables_dir, name), name))
+    if exists(spark, feed_path(tables_dir)):
+        _define(spark, database, "sales_feed", f"SELECT * FROM parquet.`{feed_path(tables_dir).replace('`', '``')}`")
     return database
 
 

@@ -57,10 +57,15 @@ def write_warehouse(tables: dict[str, DataFrame], folder: str) -> dict[str, Data
     return {name: write_table(folder, name, df) for name, df in tables.items()}
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path of any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a dataset was written to its end, by the marker that Spark leaves there."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

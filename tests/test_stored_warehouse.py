@@ -7,7 +7,7 @@ import pytest
 
 from conftest import as_bag
 from shelfspark import jobs, model
-from shelfspark.plans import cleanup, flat_load, maintenance, quality
+from shelfspark.plans import analytics, cleanup, flat_load, load, maintenance, quality
 from shelfspark.sources import catalog
 from shelfspark.sources.warehouse import read_warehouse
 from small_warehouse import DAY, SOUND_ROWS, line, make_warehouse, store_warehouse
@@ -103,14 +103,18 @@ def test_updating_no_row_is_a_warning_for_generated_keys_too(spark):
     assert (result.status_message, result.rows_changed) == (maintenance.NO_MATCH, 0)
 
 
-def test_representative_customers_fill_the_first_cities(spark, scratch_dir):
-    database = catalog.open_warehouse(spark, store_warehouse(spark, scratch_dir + "/wh", {"wh_city": [(4, "y" * 99, 1)]}))
-    first = jobs.load_customer(spark, database, cap=4).where("customer_id > 'CUST-000003'").orderBy("customer_id").collect()
-    assert [tuple(r) for r in first][0] == ("CUST-000004", "Customer from Springfield - Consumer", 1, 1)
-    # Three segments, one of them seeded, in four cities, of which one has too long a name.
-    assert len(first) == 4 and [r["city_id"] for r in first] == [1, 1, 1, 2]
-    assert jobs.load_customer(spark, database, cap=None).count() == 3 + 9
-    assert jobs.load_customer(spark, database, cap=20).count() == 3 + 9
+def test_representative_customers_fill_the_first_cities(spark):
+    wh = make_warehouse(spark, {"wh_city": [(4, "y" * 99, 1)], "wh_segment": [(3, "Home Office")]})
+
+    def new(customers, cap):
+        return load.load_customer(wh["wh_segment"], wh["wh_city"], customers, cap).table
+
+    first = new(wh["wh_customer"], 4)
+    rows = first.where("customer_id > 'CUST-000003'").orderBy("customer_id").collect()
+    assert tuple(rows[0]) == ("CUST-000004", "Customer from Springfield - Consumer", 1, 1)
+    assert [r["city_id"] for r in rows] == [1, 1, 1, 2]
+    # Three segments in three cities; the fourth city's name is too long.
+    assert new(first, 20).count() == new(first, None).count() == 3 + 9
 
 
 def test_clustered_tables_join_without_a_shuffle(spark, scratch_dir):
@@ -124,7 +128,6 @@ def test_clustered_tables_join_without_a_shuffle(spark, scratch_dir):
 
 
 def test_view_follows_every_matching_parent(spark):
-    from shelfspark.plans import analytics
     twice = {"wh_product": [("GAR-TL-00000001", "Clippers", 1)], "wh_order_product": [line(9, "ORD-000009", "GAR-TL-00000001")]}
     rows = analytics.sales_analytics(make_warehouse(spark, twice)).collect()
     assert as_bag(rows) == as_bag([
