@@ -1,5 +1,6 @@
 """Near duplicates, benchmark search and Hamming search against brute force."""
 
+import math
 import random
 from collections import Counter
 
@@ -125,7 +126,7 @@ def test_every_text_of_a_benchmark_is_searched_for(spark):
 def test_edited_benchmark_items_equal_brute_force():
     draw, missed, similar = random.Random(14), 0, 0
     items = [words(100 + i, draw.randrange(30, 90)) for i in range(40)]
-    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)], {})
     for _ in range(100):
         for i, item in enumerate(items):
             text = list(item)
@@ -139,6 +140,39 @@ def test_edited_benchmark_items_equal_brute_force():
     assert missed == 0
 
 
+def test_edits_and_cuts_are_found_alike_in_one_pass_or_many(spark, monkeypatch):
+    draw, common = random.Random(15), words(60, 12)
+    # Half of each item is a passage that many items share.
+    items = [common + words(200 + i, draw.randrange(12, 60)) for i in range(30)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        edited[draw.randrange(len(item))] = "changed"
+        for text in (item[:-1], item[2:], edited, item):
+            texts += [text, words(draw.randrange(999), 40) + text + words(draw.randrange(999), 9_000 if text is item else 5)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.find_items(docs, benchmark).collect()}
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES_PER_PASS", 2_500)
+    assert {tuple(r) for r in decontaminate.find_items(docs, benchmark).collect()} == found
+
+    counts = Counter(s for item in items for s in set(zip(*(item[i:] for i in range(5)))))
+    def similarity(window, item):
+        one, other = (Counter(zip(*(t[i:] for i in range(5)))) for t in (window, item))
+        weight = lambda bag: sum(n / (1 + math.log(counts[s])) if s in other else n for s, n in bag.items())
+        return weight(one & other) / weight(one | other)
+
+    expected = set()
+    for doc, text in enumerate(texts):
+        for i, item in enumerate(items):
+            size = min(len(item), len(text))
+            if len(set(item) & set(text)) > 12 and max(similarity(text[at:at + size], item)
+                                                       for at in range(min(len(text) - size, 200) + 1)) >= 0.8:
+                expected.add((doc, i))
+    assert {(r[0], r[1]) for r in found} == expected
+    assert len(expected) > 6 * len(items)
+
+
 @pytest.mark.parametrize("k", [3, 10])
 def test_nearest_codes_equal_brute_force(spark, k):
     draw = random.Random(k)
