@@ -43,14 +43,24 @@ def append_columns(df: DataFrame, inputs: list[str], added: str,
     return sent.mapInArrow(run, schema)
 
 
+# Longer strings, such as text without spaces, hardly ever come again and would fill a cache.
+LONGEST_KEPT = 64
+
+
 class BoundedCache(dict):
-    """A mapping that computes missing entries and starts over once it is full."""
+    """A mapping that computes missing entries and starts over once it is full.
+
+    Values of strings over ``LONGEST_KEPT`` characters are computed each time, so the
+    number of entries bounds the memory.
+    """
 
     def __init__(self, compute: Callable, most: int = 500_000, fixed: dict | None = None):
         super().__init__(fixed or {})
         self._compute, self._most, self._fixed = compute, most, fixed or {}
 
     def __missing__(self, key):
+        if isinstance(key, (str, bytes)) and len(key) > LONGEST_KEPT:
+            return self._compute(key)
         if len(self) >= self._most + len(self._fixed):
             self.clear()
             self.update(self._fixed)

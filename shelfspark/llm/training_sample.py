@@ -13,15 +13,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
     """Up to ``most_rows`` labelled texts of at most ``longest`` characters, in a fixed random order.
 
     ``usable`` is a condition on ``labels``.  Only the sample that a model is fitted
-    on is bounded in this way; scoring takes every row and every whole text.
+    on is bounded in this way; scoring takes every row and every whole text.  Labels of
+    documents that ``docs`` lacks, or whose text is longer, take no place in the sample.
     """
+    docs = docs.where(F.length("text") <= longest)
     chosen = (labels.where(F.lit(usable) if isinstance(usable, bool) else usable)
               .where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+              .join(docs.select("doc_id"), "doc_id", "left_semi")
               .select("doc_id", F.col(label).cast("int").alias("__label"), F.xxhash64("doc_id").alias("__order"))
               .orderBy("__order", "doc_id").limit(most_rows))
     # The sample has at most ``most_rows`` ids, so it is small enough for every executor.
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest)
-            .join(F.broadcast(chosen), "doc_id").select("__order", "doc_id", "text", "__label").collect())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("__order", "doc_id", "text", "__label").collect())
     return [(r["text"], r["__label"]) for r in sorted(rows)]
 
 

@@ -52,6 +52,8 @@ def test_templates_see_the_whole_conversation(spark):
     assert [r["formatted"][r["text_begins"]:r["text_ends"]] for r in rows[1:]] == [t[3] for t in turns[1:]]
     with pytest.raises(Exception, match="changed the text of the 11 turns before it"):
         chat_format.format_turns(frame, forgetful).collect()
+    with pytest.raises(Exception, match="the text of 16 turns is not that of each turn alone"):
+        chat_format.format_turns(frame, chat_format.turn_by_turn(forgetful)).collect()
 
 
 def test_archives_hold_every_page(spark):
