@@ -7,6 +7,8 @@ reads it, so a lost executor never sets the work back by more than a stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,31 +21,46 @@ QUALITY_FROM = 0.3
 TOXIC_FROM = 0.3
 
 
+def kept(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose text ``choose`` keeps, with all their own columns, whatever they are called."""
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+    return choose(rows).select("__row.*")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    A null text is scored as an empty one, and repeated rows alike.  Without labels all stay.
+    """
     model = quality_classifier.train(labelled_texts(docs, table(spark, tables_dir, "labels"), "quality",
                                                     most_rows=quality_classifier.TRAINING_ROWS))
-    return quality_classifier.score_texts(docs, model).where(F.col("score") >= QUALITY_FROM).select(docs.columns)
+    return kept(docs, lambda texts: quality_classifier.score_texts(texts, model).where(F.col("score") >= QUALITY_FROM))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject.
+
+    A null text is scored as an empty one, and repeated rows alike.  Without labels all stay.
+    """
     model = toxicity.train(labelled_texts(docs, table(spark, tables_dir, "labels"), "toxic"))
-    return toxicity.score_texts(docs, model).where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return kept(docs, lambda texts: toxicity.score_texts(texts, model).where(F.col("score") < TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: that of the smallest id.
+
+    Documents without an id stay; null and empty texts are one group.
+    """
     return weighted_minhash.one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a benchmark item."""
+    """Documents without a benchmark item.  Null and empty texts hold none; documents without an id stay."""
     return decontaminate.without_items(docs, table(spark, tables_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token ids (little-endian unsigned 32-bit) and their number."""
+    """Every document's token ids (little-endian unsigned 32-bit) and their number; a null text has none."""
     return byte_bpe.encode_texts(docs.select("doc_id", "text")).drop("text")
 
 
