@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfspark import model
 from shelfspark.operators.sampling import bernoulli_sample as _bernoulli
-from shelfspark.plans import analytics, behaviour, cleanup, feed, load, quality, redelivery, summaries
+from shelfspark.plans import (analytics, behaviour, cleanup, demand, descriptions, feed, load, quality, reconciliation, redelivery,
+                              repair, summaries)
 from shelfspark.session import run_dir
-from shelfspark.sources.catalog import append_rows, open_warehouse, replace_table
+from shelfspark.sources.catalog import append_rows, open_warehouse, replace_table, replace_tables
 from shelfspark.sources.warehouse import (feed_path, is_database, read_feed, read_table, read_warehouse, table_path,
                                           write_table, write_warehouse)
 
@@ -159,6 +160,18 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.customer_retention(_t(spark, tables_dir, "wh_order"))
 
 
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_value_scores(_t(spark, tables_dir, "wh_order"), _t(spark, tables_dir, "wh_order_product"))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(_t(spark, tables_dir, "wh_order"), _t(spark, tables_dir, "wh_order_product"))
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciliation.sales_reconciliation(_wh(spark, tables_dir))
+
+
 # -- the feed -------------------------------------------------------------------
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +219,10 @@ def feed_catalog_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _t(spark, tables_dir, "wh_category"))
 
 
+def product_description_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return descriptions.product_description_history(_feed(spark, tables_dir))
+
+
 def _redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(model.REDELIVERY_SCHEMA).parquet(table_path(tables_dir, "feed_redelivery"))
 
@@ -416,6 +433,14 @@ def territory_reassignment(spark: SparkSession, tables_dir: str, state_id: int =
     return analytics.totals_before_and_after(before, sales_by_region(spark, database))
 
 
+def repair_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend unclean text keys in the stored warehouse; returns the values replaced."""
+    database = open_warehouse(spark, tables_dir)
+    changed, repairs = repair.repair_references(_wh(spark, database))
+    replace_tables(database, changed)
+    return repairs
+
+
 def warehouse_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a warehouse that keeps every declared rule; returns the rows set aside, with reasons."""
     return cleanup.clean_warehouse(_wh(spark, tables_dir), run_dir(spark, "warehouse_cleanup"))[1]

@@ -1,12 +1,14 @@
-"""What customers buy together, whether they come back, and where their sales arise."""
+"""What customers buy together, whether they come back, where their sales arise, and what they are worth."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import exact_percent, round2
-from shelfspark.plans import analytics
+from shelfspark.operators.keys import number_rows
+from shelfspark.plans import analytics, summaries
+from shelfspark.session import written
 
 
 def products_bought_together(lines: DataFrame) -> DataFrame:
@@ -69,6 +71,32 @@ def customer_region_mix(wh: dict[str, DataFrame]) -> DataFrame:
                     share(F.col("total_sales"), F.col("_group")).alias("group_share")))
 
 
+def _fifth(customers: DataFrame, value: str, count: int) -> Column:
+    """1 to 5 by the share of customers with a strictly lower value; NULL is the lowest.
+
+    A customer is in fifth k + 1 or above if k fifths of all values are lower, that is, if the
+    value exceeds the last of these in order.  So four values of the sorted column decide.
+    """
+    places = [-(-count * k // 5) for k in range(1, 5)]
+    ordered = number_rows(customers.select(value), [value], 0, "_rank").where(F.col("_rank").isin(places))
+    at = {r["_rank"]: r[value] for r in ordered.collect()}
+    score = F.lit(1)
+    for limit in (at.get(place) for place in places):
+        above = F.col(value).isNotNull() if limit is None else F.col(value) > F.lit(limit)
+        score = score + F.when(above, 1).otherwise(0)
+    return score
+
+
+def customer_value_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each customer's last order, number of orders and sales, each scored from 1 to 5 against all customers."""
+    customers = written(summaries.customer_order_summary(orders, lines)
+                        .select("customer_id", "last_order_date", "order_count", "total_sales"), "customer-values")
+    count = customers.count()
+    return customers.select("*", _fifth(customers, "last_order_date", count).alias("recency_score"),
+                            _fifth(customers, "order_count", count).alias("frequency_score"),
+                            _fifth(customers, "total_sales", count).alias("sales_score"))
+
+
 PRODUCT_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM wh_order_product),
 n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
@@ -88,3 +116,11 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        count(*) AS active_customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM a JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month
 """
+
+CUSTOMER_SCORES_SQL = f"""
+WITH c AS ({summaries.CUSTOMER_ORDER_SUMMARY_SQL})
+SELECT customer_id, last_order_date, order_count, total_sales,
+       {", ".join(f"CAST(1 + 5 * (rank() OVER (ORDER BY {value} NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS {score}_score"
+                  for value, score in (("last_order_date", "recency"), ("order_count", "frequency"), ("total_sales", "sales")))}
+FROM c
+"""

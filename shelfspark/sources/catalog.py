@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import model
 from shelfspark.session import run_dir
-from shelfspark.sources.warehouse import exists, feed_path, is_database, table_path, write_table
+from shelfspark.sources.warehouse import exists, feed_path, is_database, table_path, write_table, write_warehouse
 
 
 def _rows_at(path: str, name: str) -> str:
@@ -63,10 +63,35 @@ def replace_table(database: str, name: str, df: DataFrame) -> DataFrame:
     return rows
 
 
+def _definition(spark: SparkSession, database: str, name: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{name}").where("col_name = 'View Text'").first()["data_type"]
+
+
+def replace_tables(database: str, tables: dict[str, DataFrame]) -> None:
+    """Store new content for several tables, all or none.
+
+    No view changes before all rows are written.  If one can't be defined, those defined
+    before it go back to their earlier content.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    folder = run_dir(spark, database)
+    before = {name: _definition(spark, database, name) for name in tables}
+    write_warehouse(tables, folder)
+    try:
+        for name in tables:
+            _define(spark, database, name, _rows_at(table_path(folder, name), name))
+    except Exception:
+        for name, query in before.items():
+            _define(spark, database, name, query)
+        raise
+
+
 def append_rows(database: str, name: str, rows: DataFrame) -> DataFrame:
     """Store more rows of a table beside those it has; returns the rows written."""
     spark = rows.sparkSession
-    before = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{name}").where("col_name = 'View Text'").first()["data_type"]
+    before = _definition(spark, database, name)
     folder = run_dir(spark, database)
     added = write_table(folder, name, rows)
     _define(spark, database, name, f"{before} UNION ALL {_rows_at(table_path(folder, name), name)}")
