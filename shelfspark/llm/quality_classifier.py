@@ -24,7 +24,7 @@ from shelfspark.llm.training_sample import in_fold, labelled_texts, sigmoid
 SIGNS = re.compile(r"[^\w\s]+").findall
 REPEAT = "<again>"
 # Labelled texts that a model is fitted on at most.
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 8_000
 
 
 def ngrams(text: str) -> set:
