@@ -57,25 +57,40 @@ class QualityModel:
         return sigmoid(self.slope * self.margin(text or "") + self.offset)
 
 
+def count_frequent(texts: list[tuple[str, int]], least: int) -> tuple[Counter, Counter]:
+    """In how many poor and in how many good texts each n-gram occurs, if ``least`` texts or more have it.
+
+    A pair can only be frequent if both its words are.  Most pairs are rare, so they are
+    counted as whole numbers, which take a fraction of the driver's memory.
+    """
+    counts = Counter(), Counter()
+    for text, label in texts:
+        counts[label].update(g for g in ngrams(text) if isinstance(g, str))
+    often = sorted(g for g in counts[0] | counts[1] if counts[0][g] + counts[1][g] >= least)
+    counts = tuple(Counter({g: c[g] for g in often if g in c}) for c in counts)
+    words = sorted({*often, REPEAT})
+    place = {word: i for i, word in enumerate(words)}
+    coded = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for text, label in texts:
+        coded[label].append(np.array([place[g[0]] * len(words) + place[g[1]] for g in ngrams(text)
+                                      if isinstance(g, tuple) and g[0] in place and g[1] in place], np.int64))
+    pairs, total = np.unique(np.concatenate(coded[0] + coded[1]), return_counts=True)
+    for c, codes in zip(counts, coded):
+        found, times = np.unique(np.concatenate(codes), return_counts=True)
+        kept = np.isin(found, pairs[total >= least])
+        c.update({(words[code // len(words)], words[code % len(words)]): n
+                  for code, n in zip(found[kept].tolist(), times[kept].tolist())})
+    return counts
+
+
 def train(texts: list[tuple[str, int]], least: int = 3, smoothing: float = 1.0, cost: float = 1.0,
           epochs: int = 15, seed: int = 7) -> QualityModel:
     """Fit on labelled texts; n-grams in fewer than ``least`` of them are left out."""
     if len({label for _, label in texts}) < 2:
         return QualityModel({}, 4.0 if not texts or texts[0][1] else -4.0)
     labels = np.array([label for _, label in texts])
-    in_good, in_poor = Counter(), Counter()
-    # First single n-grams, then pairs of frequent words only, as no other pair can be
-    # frequent.  N-grams are made anew in each pass, which keeps the driver's memory small.
-    for pairs in (False, True):
-        often = {g for g in in_good | in_poor if in_good[g] + in_poor[g] >= least}
-        for counts in (in_good, in_poor):
-            for gram in counts.keys() - often:
-                del counts[gram]
-        for text, label in texts:
-            (in_good if label else in_poor).update(
-                g for g in ngrams(text) if isinstance(g, tuple) == pairs
-                and (not pairs or g[0] == REPEAT or (g[0] in often and g[1] in often)))
-    names = sorted((g for g in in_good | in_poor if in_good[g] + in_poor[g] >= least), key=repr)
+    in_poor, in_good = count_frequent(texts, least)
+    names = sorted(in_good | in_poor, key=repr)
     place = {g: i for i, g in enumerate(names)}
     good = np.array([in_good[g] for g in names]) + smoothing
     poor = np.array([in_poor[g] for g in names]) + smoothing
