@@ -25,7 +25,8 @@ END = b"\r\n"
 SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 13
 RECORDS_PER_FILE = 2_000
-RECORD_ID = "<urn:page:{}>"
+# The digest tells different contents under one page id apart; a page without an id has an empty one.
+RECORD_ID = "<urn:page:{}:{}>"
 RECORD_SCHEMA = ("record_id string, record_type string, refers_to string, payload_digest string, origin_id string, "
                  "segment_number int, total_length long, block binary")
 
@@ -58,13 +59,14 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
 
 def page_records(page_id, url: str | None, html: str | None, digest: str, refers_to, date: str) -> list[bytes]:
     """The records of one page, without the blank lines that end a record."""
-    about = {"WARC-Record-ID": RECORD_ID.format(page_id), "WARC-Date": date,
+    named = "" if page_id is None else page_id
+    about = {"WARC-Record-ID": RECORD_ID.format(named, digest), "WARC-Date": date,
              "WARC-Target-URI": " ".join((url or "").split()) or None,
              "Content-Type": "application/http;msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}"}
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     payload = (html or "").encode("utf-8")
     if refers_to is not None:
-        same = {"WARC-Type": "revisit", "WARC-Refers-To": RECORD_ID.format(refers_to),
+        same = {"WARC-Type": "revisit", "WARC-Refers-To": RECORD_ID.format(refers_to, digest),
                 "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         return [_record(same | about, f"{status}Content-Length: {len(payload)}\r\n\r\n".encode())]
     block = f"{status}Transfer-Encoding: chunked\r\n\r\n".encode() + to_chunks(payload)
@@ -74,7 +76,7 @@ def page_records(page_id, url: str | None, html: str | None, digest: str, refers
     made = [_record({"WARC-Type": "response", "WARC-Segment-Number": 1} | about, pieces[0])]
     for number, piece in enumerate(pieces[1:], 2):
         made.append(_record({
-            "WARC-Type": "continuation", "WARC-Record-ID": RECORD_ID.format(f"{page_id}:{number}"), "WARC-Date": date,
+            "WARC-Type": "continuation", "WARC-Record-ID": RECORD_ID.format(named, f"{digest}:{number}"), "WARC-Date": date,
             "WARC-Segment-Number": number, "WARC-Segment-Origin-ID": about["WARC-Record-ID"],
             "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece))
     return made
@@ -84,8 +86,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, date:
     """Write ``pages`` (page_id, url, html) as compressed WARC files into a new folder.
 
     Of pages with equal content of ``revisit_from`` bytes or more the one with the
-    largest id is stored and the others refer to it.  Null content is empty.  Page
-    ids name records, so a repeated id is stored under one name.
+    largest id is stored and the others refer to it.  Null content is empty.  Pages that
+    share an id or have none are stored like any other; those without one never refer.
     """
     pages = pages.select("page_id", "url", "html").withColumn("digest", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
     stored = (pages.where(F.octet_length("html") >= revisit_from).groupBy("digest")
@@ -150,7 +152,8 @@ def join_segments(records: DataFrame) -> DataFrame:
     """Records with their segments put together, and ``complete``: whether nothing is missing.
 
     A response is complete when its segments are numbered without a gap and their
-    length is the total that the last one states.
+    length is the total that the last one states.  A page stored several times under one
+    record id has a row for each first segment.
     """
     whole = (records.where("segment_number IS NULL")
              .select("record_id", "record_type", "refers_to", "payload_digest", "block", F.lit(True).alias("complete")))
@@ -158,6 +161,7 @@ def join_segments(records: DataFrame) -> DataFrame:
              .groupBy("origin").agg(
                  F.array_sort(F.collect_set(F.struct("segment_number", "block"))).alias("segments"),
                  F.max("total_length").alias("total"), F.max("segment_number").alias("last"),
+                 F.greatest(F.count_if(F.col("segment_number") == 1), F.lit(1)).cast("int").alias("copies"),
                  *[F.max(F.when(F.col("segment_number") == 1, F.col(c))).alias(c)
                    for c in ("record_type", "refers_to", "payload_digest")]))
 
@@ -166,8 +170,9 @@ def join_segments(records: DataFrame) -> DataFrame:
 
     joined = append_columns(parts, ["segments"], "block binary", start)
     complete = (F.size("segments") == F.col("last")) & (F.octet_length("block") == F.col("total"))
-    return whole.unionByName(joined.select(F.col("origin").alias("record_id"), "record_type", "refers_to", "payload_digest",
-                                           "block", F.coalesce(complete, F.lit(False)).alias("complete")))
+    joined = joined.select(F.col("origin").alias("record_id"), "record_type", "refers_to", "payload_digest", "block",
+                           F.coalesce(complete, F.lit(False)).alias("complete"), "copies")
+    return whole.unionByName(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies"))
 
 
 def payload_of(block: bytes) -> tuple[int, bytes | None]:
@@ -201,7 +206,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Archive every page in the shared folder, read the archives and tell how each page was stored."""
     path = new_folder(pages, "archives")
     write_archives(pages, path)
-    page = lambda c: F.regexp_extract(c, "^<urn:page:(.*)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, "^<urn:page:(.*):[0-9a-f]{40}>$", 1).try_cast("long")
     revisit = F.col("record_type") == "revisit"
     return (read_archives(pages.sparkSession, path)
             .select(page("record_id").alias("page_id"), "payload_bytes",

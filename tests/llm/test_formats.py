@@ -74,8 +74,17 @@ def test_a_missing_segment_is_noticed(spark, scratch_dir):
     warc.write_archives(pages, scratch_dir + "/archives")
     records = warc.read_records(spark, scratch_dir + "/archives")
     assert records.where("record_type = 'continuation'").count() == 6
-    lost = records.where("NOT (record_id = '<urn:page:1:3>')")
-    assert {r["record_id"]: r["complete"] for r in warc.join_segments(lost).collect()} == {"<urn:page:1>": False, "<urn:page:2>": True}
+    lost = records.where("NOT (segment_number = 3 AND origin_id LIKE '<urn:page:1:%')")
+    names = [f"<urn:page:{i}:{hashlib.sha1(letter * 200_000).hexdigest()}>" for i, letter in ((1, b"x"), (2, b"y"))]
+    assert {r["record_id"]: r["complete"] for r in warc.join_segments(lost).collect()} == {names[0]: False, names[1]: True}
+
+
+def test_pages_that_share_an_id_or_have_none_are_all_stored(spark):
+    pages = [(1, "x" * 70_000), (1, "y" * 70_000), (1, "y" * 70_000), (1, "a"), (1, "a"), (None, "z" * 70_000), (None, "b"), (None, None)]
+    frame = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string")
+    found = [(r["page_id"], r["payload_digest"], r["record_type"]) for r in warc.archive_round_trip(frame).collect()]
+    stored = [(i, hashlib.sha1((html or "").encode()).hexdigest(), "response") for i, html in pages]
+    assert sorted(found, key=str) == sorted(stored, key=str)
 
 
 def test_broken_chunks_are_an_error():
