@@ -8,9 +8,9 @@ be trained on by spans, and is reported.
 
 A template may look at all turns, so each is rendered with its whole history, which
 takes time with the square of a conversation's length.  One that is declared to work
-``turn_by_turn`` renders each turn alone, and the conversation so far only after 1, 2, 4,
-8 and so on turns and at its end.  If that differs from the turns' pieces, the declaration
-is wrong, and this is reported as well.  A task holds one conversation at a time.
+``turn_by_turn`` finds spans by rendering each turn alone, and the conversation so far once
+after every turn.  If that differs from the turns' pieces, the declaration is wrong, and
+this is reported as well.  A task holds one conversation at a time.
 
 The default template writes ``### role: text </turn>`` and puts backslashes into
 roles and texts wherever they would read as one of its own marks.
@@ -69,20 +69,15 @@ def locate(template: Template, before: list[Turn], turn: Turn) -> tuple[str, int
 
 
 class Prefixes:
-    """Renders a conversation at doubling lengths and compares it with the pieces of its turns."""
+    """Renders a conversation after each of its turns and compares it with the pieces of the turns so far."""
 
     def __init__(self, template: Template):
-        self.template, self.turns, self.due, self.pieces = template, [], 1, hashlib.sha256()
+        self.template, self.turns, self.text = template, [], ""
 
     def add(self, turn: Turn, piece: str) -> None:
         self.turns.append(turn)
-        self.pieces.update(piece.encode())
-        if len(self.turns) == self.due:
-            self.compare()
-            self.due *= 2
-
-    def compare(self) -> None:
-        if self.turns and hashlib.sha256(self.template(self.turns).encode()).digest() != self.pieces.digest():
+        self.text += piece
+        if self.template(self.turns) != self.text:
             raise HistoryRewritten(f"the text of {len(self.turns)} turns is not that of each turn alone, joined")
 
 
@@ -103,7 +98,6 @@ def format_turns(turns: DataFrame, template: Template = marked_turns, learn_from
             made = []
             for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if conv_id != current:
-                    prefixes.compare()
                     current, before, number, prefixes = conv_id, [], 0, Prefixes(template)
                 turn = (role or "", text or "")
                 piece, begins, ends = locate(template, before, turn)
@@ -118,7 +112,6 @@ def format_turns(turns: DataFrame, template: Template = marked_turns, learn_from
                     [pa.array(v, t) for v, t in zip(zip(*made), (batch.schema[0].type, pa.int64(), pa.string(),
                                                                  pa.int64(), pa.int64(), pa.bool_()))],
                     ["conv_id", "turn_no", "formatted", "text_begins", "text_ends", "learn"])
-        prefixes.compare()
 
     id_type = turns.schema["conv_id"].dataType.simpleString()
     return ordered.mapInArrow(run, f"conv_id {id_type}, turn_no long, formatted string, text_begins long, "

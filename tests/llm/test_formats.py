@@ -52,10 +52,21 @@ def test_templates_see_the_whole_conversation(spark):
     assert [r["formatted"][r["text_begins"]:r["text_ends"]] for r in rows[1:]] == [t[3] for t in turns[1:]]
     with pytest.raises(Exception, match="changed the text of the 11 turns before it"):
         chat_format.format_turns(frame, forgetful).collect()
-    with pytest.raises(Exception, match="the text of 16 turns is not that of each turn alone"):
+    with pytest.raises(Exception, match="the text of 12 turns is not that of each turn alone"):
         chat_format.format_turns(frame, chat_format.turn_by_turn(forgetful)).collect()
 
 
+def test_a_template_that_slips_once_is_reported(spark):
+    @chat_format.turn_by_turn
+    def slips(turns):
+        return "".join(f"{role}: {text}\n" for role, text in turns) + "!" * (len(turns) == 5)
+
+    # Made-up turns.
+    frame = spark.createDataFrame([(1, i, "user", f"text {i}") for i in range(7)], "conv_id long, turn long, role string, text string")
+    with pytest.raises(Exception, match="the text of 5 turns is not that of each turn alone"):
+        chat_format.format_turns(frame, slips).collect()
+
+
 def test_archives_hold_every_page(spark):
     large, long_page = "<p>same</p>" * 100, "é" * 150_000
     pages = [(1, "http://a.net/", large), (2, None, large), (9, "x y\r\nz", large), (3, "http://b.org/", None), (4, "u", ""),
