@@ -21,3 +21,8 @@ def test_checks_and_loads_have_no_python_or_cartesian(spark, small_dir):
         p = plan(job(spark, small_dir))
         assert "Python" not in p, job.__name__
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+
+
+def test_the_view_shuffles_no_derived_measures_to_sort(spark, small_dir):
+    above, below = plan(jobs.sales_analytics(spark, small_dir)).split("rangepartitioning", 1)
+    assert "AS profit_status" in above and "AS profit_status" not in below
