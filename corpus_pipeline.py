@@ -23,8 +23,10 @@ TOXIC_FROM = 0.3
 
 def kept(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows whose text ``choose`` keeps, with all their own columns, whatever they are called."""
-    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
-    return choose(rows).select("__row.*")
+    others = [c for c in docs.columns if c != "text"]
+    # The text stays outside of the struct, so that it is sent to Python once.
+    rows = docs.select("text", F.struct(F.lit(0).alias("__"), *[F.col(f"`{c}`") for c in others]).alias("__row"))
+    return choose(rows).select(*["text" if c == "text" else F.col(f"__row.`{c}`") for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,19 +14,24 @@ ROWS_AT_A_TIME = 256
 
 
 def append_columns(df: DataFrame, inputs: list[str], added: str,
-                   start: Callable[[], Callable[..., list]]) -> DataFrame:
+                   start: Callable[[], Callable[..., list]], end: Callable[[], None] | None = None) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``.
 
     ``start()`` runs once per task and returns a function that takes the input
-    columns as Python lists and returns one list per added column.  An input
-    column that has the name of an added one is replaced.
+    columns as Python lists and returns one list per added column.  ``end()`` runs once
+    the task has no more rows.  An input column that has the name of an added one is
+    replaced.
     """
     new = StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in taken]
-    # Inputs travel under names of their own, so that they may clash with the added columns.
+    # A kept column is sent once, as batches of long texts are large.  Replaced inputs travel under names of their own.
+    places = {f.name: i for i, f in enumerate(kept)}
+    replaced = [c for c in dict.fromkeys(inputs) if c not in places]
+    places |= {c: len(kept) + i for i, c in enumerate(replaced)}
+    read = [places[c] for c in inputs]
     sent = df.select(*[df[f"`{f.name}`"] for f in kept],
-                     *[df[f"`{c}`"].alias(f"__input_{i}") for i, c in enumerate(inputs)])
+                     *[df[f"`{c}`"].alias(f"__input_{i}") for i, c in enumerate(replaced)])
     schema = StructType(kept + new.fields)
     types = to_arrow_schema(new).types
     names, width = schema.names, len(kept)
@@ -36,9 +41,11 @@ def append_columns(df: DataFrame, inputs: list[str], added: str,
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(at, ROWS_AT_A_TIME)
-                made = work(*(c.to_pylist() for c in part.columns[width:]))
+                made = work(*(part.column(i).to_pylist() for i in read))
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:width] + [pa.array(v, t) for v, t in zip(made, types)], names)
+        if end:
+            end()
 
     return sent.mapInArrow(run, schema)
 

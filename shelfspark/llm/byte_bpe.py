@@ -136,6 +136,14 @@ class ByteBpe:
     def _pack_matches(self, text: str) -> bytes:
         return b"".join(map(self.packed.__getitem__, self.matches(text)))
 
+    def forget_texts(self) -> None:
+        """Give back the memory of all that was worked out for texts so far; the vocabulary stays.
+
+        All caches go together: a few entries left between the others would keep the memory taken.
+        """
+        for cache in (self.halves, self.shorter, self.fits, self.packed, self.packed_words):
+            cache.clear()
+
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         if self.odd_space(text):
@@ -152,7 +160,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=2)
 def _coder(ranks: tuple[tuple[bytes, int], ...]) -> ByteBpe:
-    """One coder per Python worker, so that its caches outlive a task."""
+    """One coder per Python worker, so that the vocabulary is prepared only once."""
     return ByteBpe(dict(ranks))
 
 
@@ -175,7 +183,8 @@ def encode_texts(df: DataFrame, text: str = "text", ranks_path: str | None = Non
         encode = coder().encode
         return lambda texts: [[encode(t or "") for t in texts]]
 
-    coded = append_columns(df, [text], "token_ids binary", start)
+    # Spark uses a Python worker again for other steps, which need the memory themselves.
+    coded = append_columns(df, [text], "token_ids binary", start, lambda: coder().forget_texts())
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from shelfspark.llm import byte_bpe, quality_classifier, token_counts, toxicity
+from shelfspark.llm.batches import BoundedCache, append_columns
 
 # Made up to reach odd borders of the split pattern and the vocabulary.
 ODD_TEXTS = [None, "", " ", "a", "a  b ", "\n\n x", "it's   we'LL\t", "é́ß 1½Ⅷ", "### </s><unk>▁x ▁", "a" * 30_000,
@@ -34,6 +35,27 @@ def test_byte_pairs_equal_the_library_and_decode_exactly(odd_docs):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_the_coder_gives_back_what_it_remembered_from_texts():
+    coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_ranks_path()))
+    caches = [c for c in vars(coder).values() if isinstance(c, BoundedCache)]
+    text = " ".join(f"unheard{i}of,word{i}" for i in range(50))
+    ids = coder.encode(text)
+    assert any(caches)
+    coder.forget_texts()
+    assert not any(caches) and coder.encode(text) == ids
+
+
+def test_appended_columns_send_a_kept_text_once_and_end_each_task(spark):
+    ended = spark.sparkContext.accumulator(0)
+    docs = spark.range(6, numPartitions=3).selectExpr("id", "string(id) AS text", "id + 1 AS size")
+    longer = append_columns(docs, ["text", "size"], "size long", lambda: lambda texts, sizes: [[int(t) + n for t, n in zip(texts, sizes)]],
+                            lambda: ended.add(1))
+    assert sorted(map(tuple, longer.collect())) == [(i, str(i), 2 * i + 1) for i in range(6)]
+    assert ended.value == 3
+    sent = longer._jdf.queryExecution().analyzed().children().head().output()
+    assert sent.size() == 3
+
+
 def test_border_check_equals_plain_merging():
     coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_ranks_path()))
     tokens = sorted(coder.token_bytes)[::997]
