@@ -31,7 +31,8 @@ def flatten_orders(wh: dict[str, DataFrame]) -> DataFrame:
     customers = (wh["wh_customer"].join(wh["wh_segment"], "segment_id").join(wh["wh_city"], "city_id")
                  .join(wh["wh_state"], "state_id").join(wh["wh_country"], "country_id").join(wh["wh_region"], "region_id"))
     orders = wh["wh_order"].join(wh["wh_ship_mode"], "ship_mode_id").join(customers, "customer_id")
-    return wh["wh_order_product"].join(orders, "order_id").join(products, "product_id").select(*FLAT_COLUMNS)
+    # An order has many names, so it joins last: lines that carried them would be wide to shuffle.
+    return wh["wh_order_product"].join(products, "product_id").join(orders, "order_id").select(*FLAT_COLUMNS)
 
 
 def load_flat_orders(flat: DataFrame, database: str) -> dict[str, int]:
@@ -52,11 +53,10 @@ def load_flat_orders(flat: DataFrame, database: str) -> dict[str, int]:
         others = [c for c in table.column_names if c in candidates.columns and c not in key]
         new = candidates.join(stored.select(*key), key, "left_anti")
         new = first_per_key(new, key, [], others) if others else new.select(*key).distinct()
-        new = written(new, f"new-{name}")
+        # Numbering stores the rows itself.
+        new = identity_keys(stored, new, table.key, key) if table.identity else written(new, f"new-{name}")
         added[name] = new.count()
         if added[name]:
-            if table.identity:
-                new = identity_keys(stored, new, table.key, key)
             append_rows(database, name, new.select(*table.column_names))
         return spark.table(f"{database}.{name}")
 

@@ -63,6 +63,12 @@ def test_flat_rows_come_back_and_load_once(spark):
     assert {n for n, count in flat_load.load_flat_orders(more, database).items() if count} == {"wh_order", "wh_order_product"}
 
 
+def test_flat_lines_meet_the_many_names_of_their_orders_last(spark):
+    plan = flat_load.flatten_orders(make_warehouse(spark))._jdf.queryExecution().analyzed().toString()
+    last_join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "order_id#" in last_join and "product_id#" not in last_join
+
+
 def test_later_jobs_see_changes_of_a_stored_warehouse(spark, scratch_dir):
     folder = store_warehouse(spark, scratch_dir + "/wh")
     database = catalog.open_warehouse(spark, folder)
